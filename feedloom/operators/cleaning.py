@@ -152,18 +152,23 @@ def stamp_processing(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     return df.withColumns({"processed_at": ts, "processing_date": F.to_date(ts)})
 
 
-def silver_candidates(bronze: DataFrame) -> DataFrame:
+def silver_candidates(bronze: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cast and flatten Bronze objects and keep those passing :func:`require_fields`.
 
-    The output keeps ``object_key`` and ``body`` for the survivor rule.
+    The output keeps ``object_key`` and ``body`` for the survivor rule, plus
+    any ``extra`` input columns.
     """
-    return require_fields(cast_payload(bronze, keep=["object_key", "body"]))
+    return require_fields(cast_payload(bronze, keep=["object_key", "body", *extra]))
 
 
-def silver_table(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """The 40-column Silver rows built from Bronze objects, one per distinct tweet_id."""
-    survivors = dedup_by_id(silver_candidates(bronze))
-    return stamp_processing(with_derived(survivors), as_of).select(*SILVER_TABLE_COLUMNS)
+def silver_table(bronze: DataFrame, as_of: AsOf = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 40-column Silver rows built from Bronze objects, one per distinct tweet_id.
+
+    ``extra`` names input columns to carry after the 40 (for example a payload
+    field that a schema-evolving append adds to the table).
+    """
+    survivors = dedup_by_id(silver_candidates(bronze, extra))
+    return stamp_processing(with_derived(survivors), as_of).select(*SILVER_TABLE_COLUMNS, *extra)
 
 
 def silver_posts(silver: DataFrame) -> DataFrame:
@@ -215,6 +220,7 @@ def explode_hashtags(posts: DataFrame, keep: list[str] | None = None) -> DataFra
 
 __all__ = [
     "CORE_COLUMNS",
+    "SILVER_TABLE_COLUMNS",
     "author_fields",
     "cast_payload",
     "core_fields",
