@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from feedloom.functions.clock import AsOf, as_of_column
 from feedloom.operators.cleaning import silver_view
 
-DAY_WINDOW = F.expr("INTERVAL 24 HOURS")
+
+
+def _day_window():
+    return F.expr("INTERVAL 24 HOURS")
 
 
 # --- Today's dashboards (input: today's Silver posts) ----------------------------
@@ -79,7 +82,7 @@ def tweet_type_distribution(today: DataFrame) -> DataFrame:
 
 def last_24_hours(view: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Gold rows whose bucket starts at or after ``as_of`` minus 24 hours."""
-    return view.where(F.col("hour") >= as_of_column(as_of) - DAY_WINDOW)
+    return view.where(F.col("hour") >= as_of_column(as_of) - _day_window())
 
 
 def trending_hashtags_24h(hashtag_view: DataFrame, as_of: AsOf = None, k: int = 15) -> DataFrame:
