@@ -105,9 +105,13 @@ def language_volume_moving_average(posts: DataFrame, days: int = 7) -> DataFrame
     """Daily posts per language over its active range (missing days 0) and the trailing ``days``-day mean."""
     daily = posts.groupBy("language", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     spans = daily.groupBy("language").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    calendar = spans.select("language", F.explode(F.sequence("first", "last")).alias("day"))
-    filled = calendar.join(daily, ["language", "day"], "left").withColumn(
-        "tweet_count", F.coalesce("n", F.lit(0)).cast("bigint")
+    calendar = spans.select("language", F.explode(F.sequence("first", "last")).alias("day")).alias("c")
+    # NULL is a language of its own, so the fill joins null-safely.
+    on = F.col("c.language").eqNullSafe(F.col("d.language")) & (F.col("c.day") == F.col("d.day"))
+    filled = calendar.join(daily.alias("d"), on, "left").select(
+        F.col("c.language").alias("language"),
+        F.col("c.day").alias("day"),
+        F.coalesce(F.col("d.n"), F.lit(0)).cast("bigint").alias("tweet_count"),
     )
     w = Window.partitionBy("language").orderBy("day").rowsBetween(-(days - 1), 0)
     return filled.select(

@@ -30,6 +30,14 @@ from feedloom.functions.derived import sentiment_category
 # --- Sentiment from text ------------------------------------------------------------------
 
 
+# The text lower-cased and case-folded: upper-casing maps some letters to two
+# (ß to SS) or merges forms (final sigma), so those are folded to one spelling;
+# the combining dot that lower-casing a dotted capital I leaves is dropped.
+CASE_FOLDED_TEXT = (
+    "regexp_replace(regexp_replace(regexp_replace(lower(trim(text)), 'ß', 'ss'), 'ς', 'σ'), '\\x{0307}', '')"
+)
+
+
 def _text_features(num_features: int) -> list:
     """Lower-cased words of the trimmed text, hashed and IDF-weighted.
 
@@ -38,7 +46,7 @@ def _text_features(num_features: int) -> list:
     vocabulary has to be collected to the driver.
     """
     return [
-        SQLTransformer(statement="SELECT *, lower(trim(text)) AS clean_text FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {CASE_FOLDED_TEXT} AS clean_text FROM __THIS__"),
         RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"[\s\p{Punct}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
