@@ -29,17 +29,23 @@ def _numeric_text(text: Column) -> Column:
     return F.trim(text).try_cast(_WIDE_DECIMAL)
 
 
+def _lenient_integral(text: Column, type_name: str) -> Column:
+    # Plain integers take the fast integer parse; fractions and exponents go
+    # through the wide decimal, whose cast truncates toward zero.
+    return F.coalesce(text.try_cast(type_name), _numeric_text(text).try_cast(type_name))
+
+
 def lenient_bigint(text: Column) -> Column:
     """A JSON number or numeric string as bigint, truncated toward zero.
 
     Other text, NULL and values outside the bigint range give NULL.
     """
-    return _numeric_text(text).try_cast("bigint")
+    return _lenient_integral(text, "bigint")
 
 
 def lenient_int(text: Column) -> Column:
     """Like :func:`lenient_bigint`, for a 32-bit integer."""
-    return _numeric_text(text).try_cast("int")
+    return _lenient_integral(text, "int")
 
 
 def lenient_double(text: Column) -> Column:

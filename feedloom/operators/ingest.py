@@ -21,7 +21,6 @@ from feedloom.schemas import CORE_COLUMNS
 
 RECORD_ID = ["kafka_partition", "msg_offset"]
 
-_WS = "[ \t\r\n]"
 _JSON_SCALAR = r"^(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
 _JSON_ZERO = r"^-?0(\.0+)?([eE][+-]?[0-9]+)?$"
 
@@ -31,14 +30,23 @@ def utf8_or_null(raw: Column) -> Column:
     return F.when(F.length(raw) > 0, F.decode(raw, "UTF-8"))
 
 
+# JSON white space: space, tab, line feed and carriage return.
+_JSON_BLANKS = " \t\n\r"
+
+
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(text, F.lit(_JSON_BLANKS))
 
 
 def _first_char(text: Column) -> Column:
     return F.substring(_trimmed(text), 1, 1)
 
 
+def _next_char(text: Column) -> Column:
+    """The first non-blank character after the first character of ``text``."""
+    return F.substring(F.ltrim(F.substring(text, 2, 1 << 30), F.lit(_JSON_BLANKS)), 1, 1)
+
+
 def parsed_value(value: Column) -> Column:
     """The value as a variant; NULL when it is not valid JSON."""
     return F.try_parse_json(value)
@@ -73,8 +81,8 @@ def rejection_reason(value: Column, parsed: Column) -> Column:
     return (
         F.when(value.isNull(), "empty")
         .when(~_is_well_formed(value, parsed), "malformed")
-        .when(first == "{", F.when(t.rlike(f"^\\{{{_WS}*\\}}$"), "empty"))
-        .when(first == "[", F.when(t.rlike(f"^\\[{_WS}*\\]$"), "empty").otherwise("not_object"))
+        .when(first == "{", F.when(_next_char(t) == "}", "empty"))
+        .when(first == "[", F.when(_next_char(t) == "]", "empty").otherwise("not_object"))
         .when(t.isin("null", "false", '""') | t.rlike(_JSON_ZERO), "empty")
         .otherwise("not_object")
     )
@@ -109,12 +117,14 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     Adds the decoded ``value`` and its parsed form ``_v`` so that later steps
     reuse the single parse.
     """
-    with_value = messages.withColumn("value", utf8_or_null(F.col("msg_value"))).withColumn(
-        "_v", parsed_value(F.col("value"))
+    with_value = messages.withColumn("value", utf8_or_null(F.col("msg_value"))).withColumns(
+        {"_v": parsed_value(F.col("value")), "_t": _trimmed(F.col("value"))}
     )
-    reason = rejection_reason(F.col("value"), F.col("_v"))
-    return with_value.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    reason = rejection_reason(F.col("_t"), F.col("_v"))
+    return (
+        with_value.withColumn("reason", reason)
+        .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+        .drop("_t")
     )
 
 

@@ -121,10 +121,16 @@ def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: b
     """Land accepted payloads as JSON Lines under ``date=…/hour=…`` and quarantine the rest.
 
     Two file-sink queries over the same source, each with its own checkpoint,
-    so a restart resumes both without losing or repeating a record.
+    so a restart resumes both without losing or repeating a record.  Landed
+    rows are hash-partitioned by date, hour and topic partition: a backlog
+    spreads over its hours, while live traffic, which shares one hour, still
+    spreads over the topic partitions instead of falling into one task, and
+    each folder gets at most one file per topic partition per micro-batch.
     """
+    writers = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     landed = (
         landed_records(records)
+        .repartition(writers, "date", "hour", "kafka_partition")
         .writeStream.format("json")
         .outputMode("append")
         .partitionBy("date", "hour")
