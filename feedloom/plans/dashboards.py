@@ -21,9 +21,18 @@ def read_gold_table(spark: SparkSession, gold_root: str, name: str) -> DataFrame
     return spark.read.parquet(f"{gold_root.rstrip('/')}/{name}")
 
 
-def stored_dashboards(spark: SparkSession, silver_path: str, gold_root: str, as_of: AsOf = None) -> dict[str, DataFrame]:
-    """Every dashboard panel over the stored Silver and Gold tables."""
+def stored_dashboards(
+    spark: SparkSession, silver_path: str, gold_root: str, as_of: AsOf = None, cache_today: bool = True
+) -> dict[str, DataFrame]:
+    """Every dashboard panel over the stored Silver and Gold tables.
+
+    Seven panels read the same day of posts, so by default that day is cached
+    once (it is one partition of Silver) and the panels share it; call
+    ``unpersist`` on any panel's source to release it.
+    """
     today = cleaning.todays_posts(stores.read_silver(spark, silver_path), as_of)
+    if cache_today:
+        today = today.cache()
     hashtags = gold.popular_hashtags_view(read_gold_table(spark, gold_root, "popular_hashtags_by_hour"))
     languages = gold.language_metrics_view(read_gold_table(spark, gold_root, "tweet_metrics_by_language"))
     return {

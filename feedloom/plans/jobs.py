@@ -46,17 +46,20 @@ def refresh_gold(posts: DataFrame, gold_root: str, fmt: str = "parquet") -> dict
     during the write, with no second pass.
     """
     cached = posts.persist(StorageLevel.MEMORY_AND_DISK)
-    written = {}
+    cached.count()
+
+    def write(name: str) -> GoldWrite:
+        build, bucket = gold.GOLD_TABLES[name]
+        obs = Observation(name)
+        table = build(cached)
+        path = f"{gold_root.rstrip('/')}/{name}"
+        stores.overwrite_gold(table.observe(obs, F.count(F.lit(1)).alias("rows")), path, bucket, fmt)
+        return GoldWrite(path, table.schema, int(obs.get.get("rows", 0)))
+
     try:
-        for name, (build, bucket) in gold.GOLD_TABLES.items():
-            obs = Observation(name)
-            table = build(cached)
-            path = f"{gold_root.rstrip('/')}/{name}"
-            stores.overwrite_gold(table.observe(obs, F.count(F.lit(1)).alias("rows")), path, bucket, fmt)
-            written[name] = GoldWrite(path, table.schema, int(obs.get.get("rows", 0)))
+        return {name: write(name) for name in gold.GOLD_TABLES}
     finally:
         cached.unpersist()
-    return written
 
 
 def gold_row_counts(spark: SparkSession, written: dict[str, GoldWrite]) -> DataFrame:

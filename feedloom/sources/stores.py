@@ -70,7 +70,10 @@ def overwrite_gold(df: DataFrame, path: str, bucket: str, fmt: str = "parquet")
     one task into one file instead of one small file per task.  The number of
     write tasks is the session's shuffle partition count, stated explicitly so
     that adaptive execution does not merge the writers into a single task.
-    Overwrite is static: partitions missing from the new content are removed too.
+    Overwrite is static: partitions missing from the new content are removed
+    too.  A rebuild replaces the whole table anyway, so task output is moved
+    into place as each task commits (file committer algorithm 2) instead of
+    in one serial pass over every bucket folder at job commit.
     """
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
@@ -78,6 +81,7 @@ def overwrite_gold(df: DataFrame, path: str, bucket: str, fmt: str = "parquet")
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(bucket)
         .save(path)
     )

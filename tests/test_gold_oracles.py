@@ -36,3 +36,14 @@ def test_matches_reference_sql(spark, data_dir, duck, name):
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert compare(_run(spark, odd_dir, name), duckdb_over(odd_dir), _sql(name)) == []
+
+
+@pytest.mark.parametrize("name", ["hashtag_trend_growth", "language_volume_moving_average", "bronze_count_by_date"])
+def test_trend_and_bronze_sql(spark, data_dir, duck, odd_dir, name):
+    from feedloom.operators import analytics_sql
+    from feedloom.plans import analytics
+
+    fn = getattr(analytics, name, None) or getattr(queries, name)
+    sql = getattr(analytics_sql, name.upper() + "_SQL")
+    assert compare(fn(spark, data_dir), duck, sql) == []
+    assert compare(fn(spark, odd_dir), duckdb_over(odd_dir), sql) == []
