@@ -7,7 +7,7 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.clock import AsOf
@@ -277,11 +277,16 @@ def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survivor per tweet_id among the Bronze candidates, with the number of candidates sharing the id."""
+    """Survivor per tweet_id among the Bronze candidates, with the number of candidates sharing the id.
+
+    Both sides are one row per id before they meet: the copy count is a
+    partially aggregated count and the survivor a group-limited window, so an
+    id repeated across a large share of the objects never lands in one task.
+    """
     candidates = cleaning.silver_candidates(_objects(spark, data_dir))
-    w = Window.partitionBy("tweet_id")
-    counted = candidates.withColumn("copies", F.count(F.lit(1)).over(w))
-    return cleaning.dedup_by_id(counted).select("tweet_id", "object_key", "copies")
+    copies = candidates.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("copies"))
+    survivors = cleaning.dedup_by_id(candidates).select("tweet_id", "object_key")
+    return survivors.join(copies, "tweet_id").select("tweet_id", "object_key", "copies")
 
 
 def silver_table(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
