@@ -347,3 +347,11 @@ def bronze_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_routing(spark: SparkSession, data_dir: str, min_hours: float = 24.0) -> DataFrame:
     return ingest.late_arrivals(_messages(spark, data_dir), min_hours)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic records per UTC arrival day and reason: what the feed drops and why."""
+    rejects = ingest.rejected(_messages(spark, data_dir))
+    return rejects.groupBy(F.to_date("arrived_at").alias("arrival_date"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import re
@@ -176,3 +177,13 @@ def test_bronze_rows_cover_accepted_records(spark, data_dir, name):
     assert sorted((r.kafka_partition, r.msg_offset) for r in got) == sorted(want)
     for r in got:
         assert r.partition_date == want[(r.kafka_partition, r.msg_offset)][0]
+
+
+def test_quarantine_report(spark, data_dir):
+    want = collections.Counter()
+    for r in _records(data_dir).itertuples():
+        reason = _reason(_text(r.msg_value))
+        if reason is not None:
+            want[(_utc(r.arrived_at).date(), reason)] += 1
+    got = {(r.arrival_date, r.reason): r.records for r in queries.quarantine_report(spark, data_dir).collect()}
+    assert got == dict(want)

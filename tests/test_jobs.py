@@ -156,3 +156,15 @@ def test_publish_round_trip(spark, small_dir):
     assert parsed.where(F.col("k") != F.col("v.tweet_id")).count() == 0
     back = parsed.select("v.*")
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_layer_catalog_resolves_qualified_names(spark, small_dir):
+    from feedloom.plans import catalog
+
+    listing = {(r.namespace, r.table_name): r.row_count for r in catalog.layer_catalog(spark, small_dir).collect()}
+    assert listing[("silver", "tweets")] == tables.silver_tweets(spark, small_dir).count()
+    assert listing[("bronze", "objects")] == tables.bronze_objects(spark, small_dir).count()
+    assert listing[("gold", "popular_hashtags_by_hour")] == queries.popular_hashtags_by_hour(spark, small_dir).count()
+    assert {"bronze", "silver", "gold"} <= {d.name for d in spark.catalog.listDatabases()}
+    assert spark.sql("SELECT count(*) FROM gold.hourly_activity_summary").first()[0] == listing[
+        ("gold", "hourly_activity_summary")]
