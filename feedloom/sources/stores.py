@@ -88,5 +88,5 @@ def overwrite_gold(df: DataFrame, path: str, bucket: str, fmt: str = "parquet")
 
 
 def read_gold(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a Gold table with its known schema; the bucket folder names give the bucket column."""
-    return spark.read.format(fmt).schema(schema).load(path)
+    """Read a Gold table with its known schema and column order; the bucket folder names give the bucket column."""
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())

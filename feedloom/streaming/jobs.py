@@ -170,10 +170,8 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> None:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Create the table folder if it is missing; appending no rows leaves an existing table unchanged."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def stream_post_rows(records: DataFrame) -> DataFrame:
