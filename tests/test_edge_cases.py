@@ -154,7 +154,7 @@ def test_tiers_and_thresholds(spark):
 
 
 def test_golden_seed(spark):
-    """Three posts in one hour, as in the published seed rows (texts of the seed's lengths)."""
+    """Three made-up posts in one hour whose Gold rows are worked out by hand."""
     hour = dt.datetime(2024, 1, 15, 10, 0)
     seed = [
         ("tweet_001", "original", "US", 48, ["innovation", "tech"], (50, 200, 10, 5), 0.8, 265, "user_001",
