@@ -33,16 +33,20 @@ def read_topic_stream(
     file_glob: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_records_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame, from the earliest record.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` …) the
-    Kafka source is used, starting from the earliest offsets.  Otherwise the
-    Parquet files under ``path`` (optionally narrowed by ``file_glob``) are
-    the topic, read in arrival order of the files.
+    Kafka source is used, starting from the earliest offsets and taking at
+    most ``max_records_per_trigger`` records per micro-batch when set.
+    Otherwise the Parquet files under ``path`` (optionally narrowed by
+    ``file_glob``) are the topic, read in arrival order of the files.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        if max_records_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return _kafka_records(reader.load())
@@ -67,11 +71,15 @@ def to_keyed_json(rows: DataFrame, key: str = "tweet_id") -> DataFrame:
     return rows.select(F.encode(F.col(key), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
+# Producer settings: wait for every in-sync replica and retry a failed send three times.
+PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "3"}
+
+
 def publish(records: DataFrame, *, path: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
     """Write keyed records to a Kafka topic, or to a keyed Parquet sink at ``path``."""
     if kafka_options is not None:
         writer = records.write.format("kafka")
-        for k, v in kafka_options.items():
+        for k, v in {**PRODUCER_DEFAULTS, **kafka_options}.items():
             writer = writer.option(k, v)
         writer.save()
         return
