@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.frames import stored
-
 #: Bytes of an anchor's gram.
 GRAM = 24
 #: Bytes of text in a block, and in the arrays that are worked on at a time.
@@ -43,6 +41,14 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def _gram_hash(words: list[np.ndarray]) -> np.ndarray:
+    h = words[0].copy()
+    for w in words[1:]:
+        h = _mixed(h)
+        h += w
+    return _mixed(h)
+
+
 def _sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     """``op`` over every ``width`` neighbours."""
     size = 1
@@ -64,11 +70,8 @@ def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
         if stop - start >= length:
             part = text[start:stop]
             loads = np.ndarray(len(part) - 7, "<u8", np.ascontiguousarray(part), strides=(1,))
-            h = loads[: len(part) - GRAM + 1].copy()
-            for at in range(8, GRAM, 8):
-                h = _mixed(h)
-                h += loads[at : at + len(h)]
-            h = _mixed(h)
+            n = len(part) - GRAM + 1
+            h = _gram_hash([loads[at : at + n] for at in range(0, GRAM, 8)])
             inner = ends[(ends > start) & (ends < stop)] - start
             across = (inner[:, None] - np.arange(1, GRAM)).ravel()
             h[across[(across >= 0) & (across < len(h))]] = np.uint64(2**64 - 1)
@@ -187,8 +190,9 @@ class _Sketch:
         distinct, first, self.inverse = np.unique(self.grams, return_index=True, return_inverse=True)
         last = np.searchsorted(self.grams[order], distinct, "right") - 1
         bucket = ((distinct >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
-        self.low = distinct[self.order].astype(np.uint32)
+        short = (distinct & np.uint64(0xFFFFFF)).astype(np.int64)
+        self.order = np.argsort((bucket << 24) | short, kind="stable")
+        self.short = short[self.order].astype("<u4")
         self.shared = (self.doc[order[last]] != self.doc[first])[self.order] if len(distinct) else np.zeros(0, bool)
         self.buckets, starts = np.unique(bucket[self.order], return_index=True)
         self.parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.order)], strict=True)) if len(starts) else []
@@ -197,13 +201,23 @@ class _Sketch:
 _BINARY = pa.binary()
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """Small sorted numbers byte by byte, which Spark's shuffle compresses well."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, 4).T[:3]).tobytes()
+
+
+def _from_planes(x: bytes) -> np.ndarray:
+    planes = np.frombuffer(x, np.uint8).reshape(3, -1).astype(np.uint32)
+    return planes[0] | planes[1] << 8 | planes[2] << 16
+
+
 def _batch(names: str, columns: list[list], kinds: list[pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names.split())
 
 
 def _common(table: pa.Table) -> pa.Table:
     """Of each block's grams in one bucket, which also occur elsewhere, as bits."""
-    blobs = [np.frombuffer(x, np.uint32) for x in table.column("grams").to_pylist()]
+    blobs = [_from_planes(x) for x in table.column("grams").to_pylist()]
     known = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(g)).astype(bool) for x, g in zip(table.column("shared").to_pylist(), blobs, strict=True)]
     grams = np.concatenate(blobs)
     _, inverse, n = np.unique(grams, return_inverse=True, return_counts=True)
@@ -213,16 +227,14 @@ def _common(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "bits": pa.array([np.packbits(x).tobytes() for x in bits], _BINARY)})
 
 
-def _fragment_hashes(text: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray, width: int) -> np.ndarray:
-    out = np.empty(len(at), np.uint64)
-    for i in range(0, len(at), 1 << 15):
-        own = slice(i, i + (1 << 15))
-        words = _cut(text, at[own], lo[own], hi[own], -(-width // 8) * 8).view("<u8")
-        h = _mixed((lo[own] * 256 + hi[own]).astype(np.uint64))
-        for k in range(words.shape[1]):
-            h = _mixed(h + words[:, k])
-        out[own] = h
-    return out
+def _row_hashes(fragments: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """One number for each fragment and its bounds."""
+    wide = np.zeros((len(fragments), -(-fragments.shape[1] // 8) * 8), np.uint8)
+    wide[:, : fragments.shape[1]] = fragments
+    h = _mixed((lo * 256 + hi).astype(np.uint64))
+    for word in wide.view("<u8").T:
+        h = _mixed(h + word)
+    return h
 
 
 def _cut(text: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray, width: int) -> np.ndarray:
@@ -233,17 +245,29 @@ def _cut(text: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray, width
     return out
 
 
+_FOUND = ["block", "bucket", "index", "start", "end", "earliest"]
+
+
 def _repeats(table: pa.Table, length: int) -> pa.Table:
-    """The repeats among one bucket's fragments: for each block the fragment, start, end and first document."""
-    width = 2 * length - GRAM
+    """The repeats among one bucket's fragments: for each block the fragment, start, end and first document.
+
+    A bucket below zero holds the places of blocks' fragments, which are passed on.
+    """
+    if table.column("bucket")[0].as_py() < 0:
+        nothing = pa.nulls(table.num_rows, _BINARY)
+        return pa.table([table.column("block"), table.column("bucket"), table.column("packed"), table.column("places"), nothing, nothing], _FOUND)
+    width, side = 2 * length - GRAM, length - GRAM
     counts = table.column("n").to_pylist()
+    packed = [np.frombuffer(pa.decompress(x, n * (width + 18), "zstd"), np.uint8) for x, n in zip(table.column("packed").to_pylist(), counts, strict=True)]
 
-    def all_of(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    def all_of(start: int, size: int) -> np.ndarray:
+        return np.concatenate([x[start * n : (start + size) * n] for x, n in zip(packed, counts, strict=True)])
 
-    grams, lo, hi = all_of("grams", "<u8"), all_of("lo", "u1").astype(np.int64), all_of("hi", "u1").astype(np.int64)
-    first, last, own = all_of("first", "<i8"), all_of("last", "<i8"), all_of("hashes", "<u8")
-    fragments = np.concatenate([np.frombuffer(pa.decompress(x, n * width, "zstd"), np.uint8).reshape(n, width) for x, n in zip(table.column("texts").to_pylist(), counts, strict=True)])
+    fragments = all_of(0, width).reshape(-1, width)
+    lo, hi = all_of(width, 1).astype(np.int64), all_of(width + 1, 1).astype(np.int64)
+    first, last = all_of(width + 2, 8).view("<i8"), all_of(width + 10, 8).view("<i8")
+    grams = _gram_hash(list(np.ascontiguousarray(fragments[:, side : side + GRAM]).view("<u8").T))
+    own = _row_hashes(fragments, lo, hi)
     # equal fragments of different blocks count once, with the first document that has them
     _, pick, inverse = np.unique(own, return_index=True, return_inverse=True)
     lowest = np.full(len(pick), LAST)
@@ -280,9 +304,8 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
             packed = [x.tobytes() for x in (index.astype("<u4"), a[hit].astype("u1"), b[hit].astype("u1"), earliest[hit].astype("<i8"))]
             rows.append((block, bucket, *packed))
         at += n
-    names = "block bucket index start end earliest"
     kinds = [pa.int64(), pa.int32(), *[_BINARY] * 4]
-    return pa.Table.from_batches([_batch(names, list(zip(*rows, strict=True)) if rows else [[]] * 6, kinds)])
+    return pa.Table.from_batches([_batch(" ".join(_FOUND), list(zip(*rows, strict=True)) if rows else [[]] * 6, kinds)])
 
 
 def _removed(batch: pa.RecordBatch, text: np.ndarray, ends: np.ndarray, gone: np.ndarray, whole: bool) -> pa.RecordBatch:
@@ -326,7 +349,8 @@ def without_repeats(
     side, width = length - GRAM, 2 * length - GRAM
     others = [c for c in docs.columns if c != text]
     rows = docs.select(F.col(key).cast("long").alias("_rank"), *others, F.col(text).cast("binary").alias("_text"))
-    blocks = stored(rows.mapInArrow(_blocks, "block long, rows binary"), "text-blocks", "none")
+    # one shuffle of the text serves all three passes over it
+    blocks = rows.mapInArrow(_blocks, "block long, rows binary").repartition(buckets // 4, "block")
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -335,7 +359,7 @@ def without_repeats(
                 s = _Sketch(joined, ends, length, buckets)
                 yield _batch(
                     "block bucket grams shared",
-                    [[block] * len(s.parts), s.buckets, [s.low[i:j].tobytes() for i, j in s.parts], [np.packbits(s.shared[i:j]).tobytes() for i, j in s.parts]],
+                    [[block] * len(s.parts), s.buckets, [_planes(s.short[i:j]) for i, j in s.parts], [np.packbits(s.shared[i:j]).tobytes() for i, j in s.parts]],
                     [pa.int64(), pa.int32(), _BINARY, _BINARY],
                 )
 
@@ -348,13 +372,12 @@ def without_repeats(
     )
 
     def fragmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int32(), pa.int64(), *[_BINARY] * 8]
-        names = "block bucket n grams hashes lo hi first last texts places"
+        kinds = [pa.int64(), pa.int32(), pa.int64(), _BINARY, _BINARY]
         for b in batches:
             for block, data, marks in zip(b.column(0).to_pylist(), b.column(1), b.column(2).to_pylist(), strict=True):
                 _, joined, ends, ranks = _opened(data.as_py())
                 s = _Sketch(joined, ends, length, buckets)
-                bits = {m["bucket"]: np.frombuffer(m["bits"], np.uint8) for m in marks}
+                bits = {m["bucket"]: np.frombuffer(m["bits"], np.uint8) for m in marks or ()}
                 repeated = np.zeros(len(s.order), bool)
                 for bucket, (i, j) in zip(s.buckets.tolist(), s.parts, strict=True):
                     repeated[s.order[i:j]] = np.unpackbits(bits[bucket], count=j - i).astype(bool)
@@ -365,7 +388,9 @@ def without_repeats(
                 use = hi - lo >= length
                 at, grams, doc, lo, hi = (x[use] for x in (at, grams, doc, lo, hi))
                 room = np.concatenate([np.zeros(side, np.uint8), joined, np.zeros(width + 8, np.uint8)])
-                hashes = _fragment_hashes(room, at + side, lo, hi, width)
+                steps = [slice(i, i + (1 << 15)) for i in range(0, len(at), 1 << 15)]
+                hashes = [_row_hashes(_cut(room, at[i] + side, lo[i], hi[i], width), lo[i], hi[i]) for i in steps]
+                hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
                 _, pick, inverse = np.unique(hashes, return_index=True, return_inverse=True)
                 bucket = ((grams[pick] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -377,45 +402,43 @@ def without_repeats(
                 present, starts = np.unique(bucket[order], return_index=True)
                 places = _ipc(pa.RecordBatch.from_arrays([pa.array(at), pa.array(place[inverse])], names=["at", "fragment"]))
                 firsts = np.stack([present, starts], 1).astype("<i8").tobytes()
-                out = [(block, -1, 0, firsts, *[b""] * 6, places)]
+                out = [(block, -1 - block % buckets, 0, firsts, places)]
                 for k, i, j in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)], strict=False):
                     own = order[i:j]
                     p = pick[own]
                     texts = _cut(room, at[p] + side, lo[p], hi[p], width)
-                    columns = (grams[p], hashes[p], lo[p].astype("u1"), hi[p].astype("u1"), first[own], last[own])
-                    out.append((block, k, j - i, *(x.tobytes() for x in columns), pa.compress(texts.tobytes(), "zstd", asbytes=True), b""))
-                yield _batch(names, list(zip(*out, strict=True)), kinds)
-
-    found = stored(
-        blocks.join(common, "block").select("block", "rows", "common").mapInArrow(
-            fragmented,
-            "block long, bucket int, n long, grams binary, hashes binary, lo binary, hi binary, first binary, last binary, texts binary, places binary",
-        ),
-        "text-fragments",
-    )
-    repeats = (
-        found.where("bucket >= 0")
+                    columns = (texts, lo[p].astype("u1"), hi[p].astype("u1"), first[own], last[own])
+                    packed = pa.compress(b"".join(x.tobytes() for x in columns), "zstd", asbytes=True)
+                    out.append((block, k, j - i, packed, None))
+                yield _batch("block bucket n packed places", list(zip(*out, strict=True)), kinds)
+
+    found = (
+        blocks.join(common, "block", "left")
+        .select("block", "rows", "common")
+        .mapInArrow(fragmented, "block long, bucket int, n long, packed binary, places binary")
         .groupBy("bucket")
         .applyInArrow(
             lambda table: _repeats(table, length),
             "block long, bucket int, index binary, start binary, end binary, earliest binary",
         )
         .groupBy("block")
-        .agg(F.collect_list(F.struct("bucket", "index", "start", "end", "earliest")).alias("repeats"))
+        .agg(F.collect_list(F.struct("bucket", "index", "start", "end", "earliest")).alias("found"))
     )
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for data, firsts, places, repeats in zip(b.column(0), b.column(1), b.column(2), b.column(3), strict=True):
+            for data, found in zip(b.column(0), b.column(1).to_pylist(), strict=True):
                 batch, joined, ends, ranks = _opened(data.as_py())
                 change = np.zeros(len(joined) + 1, np.int64)
-                if repeats.is_valid:
-                    put = pa.ipc.open_stream(places.as_py()).read_next_batch()
+                repeats = [r for r in found or () if r["bucket"] >= 0]
+                if repeats:
+                    own = next(r for r in found if r["bucket"] < 0)
+                    put = pa.ipc.open_stream(own["start"]).read_next_batch()
                     at, fragment = put.column(0).to_numpy(), put.column(1).to_numpy()
                     order = np.argsort(fragment, kind="stable")
                     bounds = np.searchsorted(fragment[order], np.arange(int(fragment.max()) + 2))
-                    base = dict(np.frombuffer(firsts.as_py(), "<i8").reshape(-1, 2).tolist())
-                    for r in repeats.as_py():
+                    base = dict(np.frombuffer(own["index"], "<i8").reshape(-1, 2).tolist())
+                    for r in repeats:
                         own = np.frombuffer(r["index"], "<u4").astype(np.int64) + base[r["bucket"]]
                         start, end = np.frombuffer(r["start"], "u1").astype(np.int64), np.frombuffer(r["end"], "u1").astype(np.int64)
                         earliest = np.frombuffer(r["earliest"], "<i8")
@@ -430,7 +453,4 @@ def without_repeats(
 
     results = StructType.fromDDL("n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     schema = StructType([*(docs.schema[c] for c in others), *results])
-    places = found.where("bucket < 0").select("block", F.col("grams").alias("firsts"), "places")
-    return (
-        blocks.join(places, "block", "left").join(repeats, "block", "left").select("rows", "firsts", "places", "repeats").mapInArrow(cleaned, schema)
-    )
+    return blocks.join(found, "block", "left").select("rows", "found").mapInArrow(cleaned, schema)
