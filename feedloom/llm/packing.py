@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -13,44 +15,64 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.frames import numbered
 
-#: Words whose token ids a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
-#: A control character that stands between words that are encoded together.
+#: Words whose token ids a Python worker remembers; those not met again for as long are forgotten.
+REMEMBERED = 500_000
+#: Stands between words that are encoded together.
 MARK = "\x01"
+_TAIL = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: itself if visible, else the next from U+0100."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that drops white space and never joins words across it.
+    """Token ids of whole texts for a lower-casing byte-level BPE tokenizer that drops white space.
 
-    A word's ids don't depend on its neighbours, so each distinct word is encoded once and looked up afterwards.
+    Such a tokenizer keeps runs of letters and of punctuation apart and never looks
+    across white space. So each distinct word is encoded once and looked up
+    afterwards, and one of small letters alone can go straight to the BPE model.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.mark = np.array(self._encode(MARK), "<u4")
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
+        self.mark = self._encode(MARK)[0]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words, many at a time; a letter's trailing comma or full stop is a token of its own."""
-        cut = {w: (w[:-1], w[-1:]) for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
-        parts = {p for pair in cut.values() for p in pair}
-        plain = [w for w in (words - cut.keys() | parts) if w not in self.known]
-        odd = [w for w in plain if b"\x01" in w]
-        if odd:
-            plain = [w for w in plain if b"\x01" not in w]
-        for w in odd:
-            self.known[w] = np.array(self._encode(w.decode("utf-8", "replace")), "<u4").tobytes()
-        for i in range(0, len(plain), 2000):
-            some = plain[i : i + 2000]
-            ids = np.array(self._encode(f" {MARK} ".join(w.decode("utf-8", "replace") for w in some)), "<u4")
-            ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
+        """Encode new words. Punctuation after a letter has tokens of its own, so it is looked up apart."""
+        cut = {}
+        for w in words:
+            stem = w.rstrip(_TAIL)
+            if stem and len(stem) < len(w) and stem[-3:].decode("utf-8", "ignore")[-1:].lower().isalpha():
+                cut[w] = stem, w[len(stem) :]
+        together = []
+        for w in (words - cut.keys()).union(*cut.values()) - self.known.keys():
+            text = w.decode("utf-8", "replace")
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                tokens = self.model.tokenize(w.decode("latin-1").translate(self.letters))
+                self.known[w] = np.array([t.id for t in tokens], "<u4").tobytes()
+            elif MARK in text:
+                self.known[w] = np.array(self._encode(text), "<u4").tobytes()
+            else:
+                together.append((w, text))
+        for i in range(0, len(together), 2000):
+            some = together[i : i + 2000]
+            ids = np.array(self._encode(f" {MARK} ".join(text for _, text in some)), "<u4")
+            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             start = 0
-            for w, end in zip(some, ends, strict=True):
+            for (w, _), end in zip(some, ends, strict=True):
                 self.known[w] = ids[start:end].tobytes()
                 start = end + 1
         for w, (stem, tail) in cut.items():
@@ -58,16 +80,24 @@ class WordTokenizer:
 
     def ids(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        # names of special tokens count only as written
         words = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
+        if len(self.known) + len(new) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
             new = set().union(*words)
-        if new:
-            self._learn(new)
+        met = {w: self.older[w] for w in new if w in self.older}
+        self.known.update(met)
+        self._learn(new - met.keys())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(
     docs: DataFrame, definition: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -79,7 +109,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)
