@@ -47,10 +47,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much closer each document is to the clean part of the corpus than to the corpus as a whole."""
-    docs = read_table(spark, data_dir, "documents")
-    clean = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return lm_scoring.cross_entropy_difference(docs, docs.join(clean, "doc_id", "left_semi").select("text"))
+    """How much closer each document is to the conversations a model is tuned for than to the corpus as a whole."""
+    docs, turns = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "conversations")
+    return lm_scoring.cross_entropy_difference(docs, turns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
