@@ -16,23 +16,25 @@ from feedloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, tokenizer_def
 from feedloom.sources.tables import read_table
 
 
-def _rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, as ids may be null or repeat."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+#: So many row numbers are sent to every task; more are joined by a shuffle.
+SENT_TO_ALL = 4_000_000
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    rows = _rows(docs)
-    scores = quality.quality_scores(rows.select("_row", "doc_id", "text"), read_table(spark, data_dir, "labels"))
-    return rows.join(scores.where("predicted = 0").select("_row"), "_row", "left_anti").select(*docs.columns)
+    rows = stored(quality.document_features(docs.select("doc_id", "text")), "text-features")
+    model = quality.learned(rows, read_table(spark, data_dir, "labels"))
+    return docs.where(quality.good_text(model, F.col("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with nearly equal fingerprints."""
-    rows = _rows(docs)
+    # ids may be null or repeat, so the rows are numbered
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
     groups = simhash.near_duplicates(rows, key="_row", words=3, max_distance=2)
-    return rows.join(groups.where("component <> _row").select("_row"), "_row", "left_anti").select(*docs.columns)
+    others = stored(groups.where("component <> _row").select("_row"), "near-duplicates")
+    others = F.broadcast(others) if others.count() <= SENT_TO_ALL else others
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no run of ten words with the benchmark."""
-    rows = _rows(docs)
-    found = decontamination.contamination(rows, read_table(spark, data_dir, "benchmark"), window=10, key="_row")
-    return rows.join(found.where(F.size("hits") > 0).select("_row"), "_row", "left_anti").select(*docs.columns)
+    return docs.where(~decontamination.leaked(F.col("text"), read_table(spark, data_dir, "benchmark"), window=10))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of benchmark text that one search holds; a larger benchmark is searched in several passes.
@@ -152,6 +155,33 @@ def _join(a: list[dict], b: list[tuple[int, int]]) -> list[dict]:
 _FOUND = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
 
+def _searches(items: DataFrame, window: int, item_key: str, item_text: str) -> list[Broadcast]:
+    """The items' passages, in as many parts as their size asks for."""
+    raw = items.select(F.col(item_key).cast("string").alias("name"), F.col(item_text).cast("binary").alias("text"))
+    size = raw.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // ITEMS_AT_ONCE))
+    found = []
+    for k in range(parts):
+        rows = raw.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).collect()
+        passages = Passages([(r[0], bytes(r[1]) if r[1] is not None else None) for r in rows], window)
+        found.append(items.sparkSession.sparkContext.broadcast(passages))
+    return found
+
+
+def leaked(text: Column, items: DataFrame, window: int = 10, item_key: str = "item_id", item_text: str = "text") -> Column:
+    """Whether a text holds any run of ``window`` words of an item; a null text doesn't."""
+
+    def part(passages: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def hit(texts: pd.Series) -> pd.Series:
+            own = texts.tolist()
+            return pd.Series([bool(r[1]) for i, j in _chunks(own) for r in passages.value.find(own[i:j])], dtype=bool)
+
+        return hit(text.cast("binary"))
+
+    return reduce(Column.__or__, map(part, _searches(items, window, item_key, item_text)))
+
+
 def contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -168,21 +198,16 @@ def contamination(
     sorted strings) for every row. A null or wordless text has no words and no
     hits; so has an empty benchmark. Items without id are searched for but not named.
     """
-    spark = docs.sparkSession
-    raw = items.select(F.col(item_key).cast("string").alias("name"), F.col(item_text).cast("binary").alias("text"))
-    size = raw.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, -(-size // ITEMS_AT_ONCE))
+    searches = _searches(items, window, item_key, item_text)
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, text binary, n_words long, hits array<struct<first:long,end:long>>, items array<string>"
     found = docs.select(
         F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
         F.lit(None).cast("array<struct<first:long,end:long>>").alias("hits"), F.lit(None).cast("array<string>").alias("items"),
     )
-    for k in range(passes):
-        part = raw.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        passages = spark.sparkContext.broadcast(Passages([(r[0], bytes(r[1]) if r[1] is not None else None) for r in part], window))
+    for k, passages in enumerate(searches, 1):
 
-        def search(batches: Iterator[pa.RecordBatch], passages=passages, last=k == passes - 1) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], passages=passages, last=k == len(searches)) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 texts = b.column(1).to_pylist()
                 for i, j in _chunks(texts):

@@ -54,7 +54,7 @@ class WordTokenizer:
         """Encode new words. Punctuation after a letter has tokens of its own, so it is looked up apart."""
         cut = {}
         for w in words:
-            stem = w.rstrip(_TAIL)
+            stem = w.rstrip(_TAIL) if b"<|" not in w else b""
             if stem and len(stem) < len(w) and stem[-3:].decode("utf-8", "ignore")[-1:].lower().isalpha():
                 cut[w] = stem, w[len(stem) :]
         together = []

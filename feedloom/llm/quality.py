@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -184,6 +185,35 @@ class AdditiveModel:
         return m
 
 
+def _held_out(key: str, folds: int) -> Column:
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(True))
+
+
+def learned(
+    rows: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", folds: int = 5, sample: int = 20_000
+) -> AdditiveModel:
+    """The model of ``label`` that at most ``sample`` labelled rows of ``rows`` (``key``, ``features``) teach.
+
+    They are chosen by a hash of their key. Rows of the held-out fold, without key
+    or with a null label teach nothing; where labels repeat, the highest counts.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
+    taught = rows.where(~_held_out(key, folds)).join(known, key).orderBy(F.xxhash64(key), "features").limit(sample)
+    taught = taught.select("features", "_label").toPandas()
+    x = np.array(taught["features"].tolist(), float).reshape(-1, len(FEATURES))
+    return AdditiveModel.fit(x, taught["_label"].to_numpy())
+
+
+def good_text(model: AdditiveModel, text: Column, threshold: float = 0.3) -> Column:
+    """Whether the model gives a text at least ``threshold``; null and empty texts are scored like any other."""
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([features(t) for t in texts], float).reshape(-1, len(FEATURES))) >= threshold)
+
+    return good(text.cast("binary"))
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -192,33 +222,20 @@ def quality_scores(
     label: str = "quality",
     folds: int = 5,
     threshold: float = 0.3,
-    sample: int = 20_000,
 ) -> DataFrame:
     """Score every text of ``docs`` for quality as ``labels`` marks it.
 
-    Returns the columns of ``docs`` without ``text``, and ``held_out`` (crc32 of the key as text leaves no rest modulo
+    Returns ``key``, ``held_out`` (crc32 of the key as text leaves no rest modulo
     ``folds``; such rows teach nothing), ``score`` (0 to 1) and ``predicted`` (1
-    from ``threshold`` on). The model learns from at most ``sample`` labelled
-    documents, chosen by a hash of their key; null labels are left out. Null and
-    empty texts are scored like any other; a null key is held out from learning.
+    from ``threshold`` on). Null and empty texts are scored like any other; a row
+    without key is held out.
     """
-    held_out = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(True))
-    rows = stored(document_features(docs, text), "text-features")
-    known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
-    taught = (
-        rows.where(~held_out).join(known, key).orderBy(F.xxhash64(key), "features").limit(sample).select("features", "_label").toPandas()
-    )
-    x = np.array(taught["features"].tolist(), float).reshape(-1, len(FEATURES))
-    model = docs.sparkSession.sparkContext.broadcast(AdditiveModel.fit(x, taught["_label"].to_numpy()))
+    rows = stored(document_features(docs.select(key, text), text), "text-features")
+    model = docs.sparkSession.sparkContext.broadcast(learned(rows, labels, key, label, folds))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x = b.column(b.num_columns - 1).flatten().to_numpy().reshape(-1, len(FEATURES))
-            found = pa.array(model.value.score(x))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], found], names=[*b.schema.names[:-1], "score"])
-
-    others = [c for c in rows.columns if c != "features"]
-    scores = rows.select(*others, "features").mapInArrow(scored, rows.select(*others).schema.add("score", "double"))
-    return scores.select(
-        *others, held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    @F.pandas_udf("double")
+    def score(x: pd.Series) -> pd.Series:
+        return pd.Series(model.value.score(np.array(x.tolist(), float).reshape(-1, len(FEATURES))))
+
+    scores = rows.select(key, _held_out(key, folds).alias("held_out"), score("features").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -54,8 +54,7 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.quality_scores(docs, read_table(spark, data_dir, "labels"))
+    return quality.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -341,13 +341,14 @@ def without_repeats(
     across documents. With ``whole_characters`` a character goes only if all its
     bytes do, so ``kept`` is valid UTF-8. A null text is empty. A document without
     key comes after all others; rows with equal keys don't affect one another.
+    Columns of ``docs`` that are named like a result are replaced.
     """
     if not GRAM < length <= 128:
         raise ValueError(f"length must be {GRAM + 1} to 128")
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     side, width = length - GRAM, 2 * length - GRAM
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "n_bytes", "spans", "kept")]
     rows = docs.select(F.col(key).cast("long").alias("_rank"), *others, F.col(text).cast("binary").alias("_text"))
     # one shuffle of the text serves all three passes over it
     blocks = rows.mapInArrow(_blocks, "block long, rows binary").repartition(buckets // 4, "block")
