@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # fraction, then optionally 'Z' or a +hh:mm / -hh:mm offset.
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Wide enough to hold any bigint with a fraction, so that truncation toward
 # zero happens in the final cast and larger values overflow to NULL.
 _WIDE_DECIMAL = "decimal(38,10)"
@@ -25,6 +27,12 @@ def json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
+def json_strings(field: Column) -> Column:
+    """The value of a variant field when it is an array of strings (or nulls), else NULL."""
+    strings = F.schema_of_variant(field).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(strings, F.variant_get(field, "$", "array<string>"))
+
+
 def _numeric_text(text: Column) -> Column:
     return F.trim(text).try_cast(_WIDE_DECIMAL)
 
@@ -49,8 +57,9 @@ def lenient_int(text: Column) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """A JSON number or numeric string as double; anything else NULL."""
-    return F.trim(text).try_cast("double")
+    """A JSON number or decimal numeric string as double; anything else, such as hex, NaN or Infinity, NULL."""
+    number = F.trim(text)
+    return F.when(number.rlike(DECIMAL_PATTERN), number.try_cast("double"))
 
 
 def _is_iso(text: Column) -> Column:

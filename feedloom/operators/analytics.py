@@ -142,17 +142,20 @@ def reply_thread_roots(posts: DataFrame, checkpoint_every: int = 2, max_rounds:
         "tweet_id",
         (F.col("reply_to_tweet_id").isNotNull() & F.col("parent").isNull()).alias("parent_missing"),
         F.coalesce("parent", "tweet_id").alias("ptr"),
-        F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("dist"),
+        F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
     total = base.count()
     rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 1
 
     state = base.select("tweet_id", "ptr", "dist", "done")
+    unresolved = None
     for i in range(rounds):
         active = state.where(~F.col("done"))
-        if active.isEmpty():
+        left = active.count()
+        if left in (0, unresolved):  # every round resolves some post unless only loops are left
             break
+        unresolved = left
         target = state.select(
             F.col("tweet_id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
             F.col("done").alias("t_done"),
@@ -232,4 +235,6 @@ def user_interaction_rank(
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:g} after {max_iter} rounds")
     return ranks.select(F.col("node").alias("user_id"), "rank")

@@ -22,6 +22,7 @@ from feedloom.functions.derived import (
 from feedloom.functions.json_fields import (
     iso_timestamp,
     json_string,
+    json_strings,
     lenient_bigint,
     lenient_double,
     lenient_int,
@@ -45,8 +46,8 @@ def top_level_fields(p: Column) -> list[Column]:
         json_string(p["tweet_type"]).alias("tweet_type"),
         json_string(p["language"]).alias("language"),
         json_string(p["region"]).alias("region"),
-        p["hashtags"].alias("hashtags"),
-        p["mentions"].alias("mentions"),
+        json_strings(p["hashtags"]).alias("hashtags"),
+        json_strings(p["mentions"]).alias("mentions"),
         lenient_bigint(p["retweet_count"]).alias("retweet_count"),
         lenient_bigint(p["like_count"]).alias("like_count"),
         lenient_bigint(p["reply_count"]).alias("reply_count"),
@@ -188,8 +189,9 @@ def todays_posts(silver: DataFrame, as_of: AsOf = None) -> DataFrame:
     post first processed on an earlier day and re-appended today is not today's.
     """
     day = F.to_date(as_of_column(as_of))
-    first_seen = silver.groupBy("tweet_id").agg(F.min("processed_at").alias("_first_processed"))
     today = silver.where(F.col("processing_date") == day)
+    history = silver.select("tweet_id", "processed_at").join(today.select("tweet_id"), "tweet_id", "left_semi")
+    first_seen = history.groupBy("tweet_id").agg(F.min("processed_at").alias("_first_processed"))
     return (
         today.join(first_seen, "tweet_id")
         .where(F.col("processed_at") == F.col("_first_processed"))

@@ -26,8 +26,8 @@ _JSON_ZERO = r"^-?0(\.0+)?([eE][+-]?[0-9]+)?$"
 
 
 def utf8_or_null(raw: Column) -> Column:
-    """Bytes decoded as UTF-8; NULL for NULL or empty bytes."""
-    return F.when(F.length(raw) > 0, F.decode(raw, "UTF-8"))
+    """Bytes decoded as UTF-8; NULL for NULL, empty or invalid bytes."""
+    return F.when(F.length(raw) > 0, F.try_validate_utf8(raw.cast("string")))
 
 
 # JSON white space: space, tab, line feed and carriage return.
@@ -48,8 +48,14 @@ def _next_char(text: Column) -> Column:
 
 
 def parsed_value(value: Column) -> Column:
-    """The value as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The value as a variant; NULL when it is not valid JSON.
+
+    The parser stops after the first value. Text after it can't be valid both
+    in an array and in an object, so the value must parse within each.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(value))
 
 
 def _is_well_formed(value: Column, parsed: Column) -> Column:
@@ -96,10 +102,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         utf8_or_null(F.col("msg_key")).alias("key"),
         value.alias("value"),
         "arrived_at",
+        (F.length("msg_value") > 0).alias("_filled"),
     ).withColumn("_v", parsed_value(F.col("value")))
     is_object = F.when(
-        F.col("value").isNotNull(),
-        _is_well_formed(F.col("value"), F.col("_v")) & (_first_char(F.col("value")) == "{"),
+        F.col("_filled"),
+        F.coalesce(_is_well_formed(F.col("value"), F.col("_v")) & (_first_char(F.col("value")) == "{"), F.lit(False)),
     )
     return decoded.select(
         *RECORD_ID,
@@ -120,7 +127,8 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     with_value = messages.withColumn("value", utf8_or_null(F.col("msg_value"))).withColumns(
         {"_v": parsed_value(F.col("value")), "_t": _trimmed(F.col("value"))}
     )
-    reason = rejection_reason(F.col("_t"), F.col("_v"))
+    not_text = (F.length("msg_value") > 0) & F.col("value").isNull()
+    reason = F.when(not_text, "malformed").otherwise(rejection_reason(F.col("_t"), F.col("_v")))
     return (
         with_value.withColumn("reason", reason)
         .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))

@@ -117,35 +117,39 @@ def forecast_hourly(
     posts: DataFrame,
     cutoff: str,
     horizon_hours: int = 168,
-    weeks: int = 4,
+    fading: float = 0.7,
     profile_weight: float = 0.6,
 ) -> DataFrame:
     """Forecast posts per hour for ``horizon_hours`` after ``cutoff`` from the hours before it.
 
     The forecast of an hour is its hour-of-week profile times the recent
-    level.  The profile averages the same hour of the week over the last
-    ``weeks`` weeks, blended with the hour-of-day mean of those weeks so that
-    one noisy week does not dominate; the level is the ratio of the last
-    week's volume to the profile's weekly volume, bounded to [0.5, 2].
+    level.  The profile averages the same hour of the week over all weeks
+    before ``cutoff``, each counting ``fading`` times as much as the next,
+    blended with the hour-of-day mean so that one noisy week does not dominate;
+    the level is the ratio of the last week's volume to the profile's.
     """
     end = _ts(cutoff)
-    start = end - dt.timedelta(weeks=weeks)
+    before = posts.where(F.col("created_at") < F.lit(end))
+    weeks = before.agg(F.ceil((F.datediff(F.lit(end), F.min("created_at")) + 1) / 7)).first()[0] or 1
+    start = end - dt.timedelta(weeks=int(weeks))
     history = hourly_counts(posts, start, end).withColumns(
         {
             "how": _hour_of_week(),
             "hod": F.hour("hour"),
             "last_week": F.col("hour") >= F.lit(end - dt.timedelta(weeks=1)),
+            "w": F.pow(F.lit(fading), F.floor((F.unix_timestamp(F.lit(end)) - F.unix_timestamp("hour") - 1) / (7 * 86400))),
         }
     )
-    by_how = history.groupBy("how").agg(F.avg("n").alias("how_mean"), F.first("hod").alias("hod"))
-    by_hod = history.groupBy("hod").agg(F.avg("n").alias("hod_mean"))
+    history = history.persist()  # one row per hour
+    by_how = history.groupBy("how").agg((F.sum(F.col("n") * F.col("w")) / F.sum("w")).alias("how_mean"), F.first("hod").alias("hod"))
+    by_hod = history.groupBy("hod").agg((F.sum(F.col("n") * F.col("w")) / F.sum("w")).alias("hod_mean"))
     profile = by_how.join(by_hod, "hod").select(
         "how",
         (F.lit(profile_weight) * F.col("how_mean") + F.lit(1.0 - profile_weight) * F.col("hod_mean")).alias("base"),
     )
     week_total = history.agg(F.sum(F.when(F.col("last_week"), F.col("n")))).first()[0] or 0.0
     profile_total = profile.agg(F.sum("base")).first()[0] or 0.0
-    level = min(max(week_total / profile_total, 0.5), 2.0) if profile_total > 0 else 1.0
+    level = week_total / profile_total if profile_total > 0 else 1.0
     future = hour_spine(posts.sparkSession, end, end + dt.timedelta(hours=horizon_hours)).withColumn(
         "how", _hour_of_week()
     )
@@ -157,7 +161,7 @@ def forecast_hourly(
 # --- Content topics ---------------------------------------------------------------------------
 
 
-def topic_pipeline(k: int = 8, vocab: int = 4096, seed: int = 7) -> Pipeline:
+def topic_pipeline(k: int = 8, vocab: int = 1 << 18, seed: int = 7) -> Pipeline:
     """Words of the text plus the post's tags (lower-cased, without '#'), TF-IDF, unit length, k-means."""
     return Pipeline(
         stages=[
@@ -168,8 +172,8 @@ def topic_pipeline(k: int = 8, vocab: int = 4096, seed: int = 7) -> Pipeline:
                     "AS topic_text FROM __THIS__"
                 )
             ),
-            RegexTokenizer(inputCol="topic_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=3),
-            CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab, minDF=3),
+            RegexTokenizer(inputCol="topic_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
+            CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab, minDF=1),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, maxIter=30),

@@ -181,7 +181,7 @@ def run_daily_batch(
     result = DailyBatchResult(appended=rows, counts=counts)
     if counts["appended"] == 0:
         return result
-    stores.append_silver(rows, silver_path, fmt)
+    stores.append_silver(rows, silver_path, fmt, merge_schema=True)
     silver = stores.read_silver(spark, silver_path, fmt)
     result.gold = refresh_gold(cleaning.silver_posts(silver), gold_root, fmt)
     return result

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.clock import AsOf
+from feedloom.functions.clock import AsOf, as_of_column
 from feedloom.operators import cleaning, gold, ingest, reports
 from feedloom.session import configure
 from feedloom.sources import bronze as bronze_src
@@ -27,6 +27,13 @@ def _today(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
     return cleaning.todays_posts(tables.silver_tweets(spark, data_dir), as_of)
 
 
+def _last_day(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
+    """Posts created from 24 hours before ``as_of`` on; copies of a post agree, so the filter can go first."""
+    configure(spark)
+    recent = F.col("created_at") >= as_of_column(as_of) - F.expr("INTERVAL 24 HOURS")
+    return cleaning.silver_posts(tables.silver_tweets(spark, data_dir).where(recent))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return tables.tweet_messages(spark, data_dir)
@@ -72,15 +79,15 @@ def volume_by_hour_of_day(spark: SparkSession, data_dir: str, as_of: AsOf = None
 
 
 def trending_hashtags_24h(spark: SparkSession, data_dir: str, as_of: AsOf = None, k: int = 15) -> DataFrame:
-    return reports.trending_hashtags_24h(popular_hashtags_view(spark, data_dir), as_of, k)
+    return reports.trending_hashtags_24h(gold.popular_hashtags_view(gold.popular_hashtags_by_hour(_last_day(spark, data_dir, as_of))), as_of, k)
 
 
 def language_performance_24h(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.language_performance_24h(language_metrics_view(spark, data_dir), as_of)
+    return reports.language_performance_24h(gold.language_metrics_view(gold.tweet_metrics_by_language(_last_day(spark, data_dir, as_of))), as_of)
 
 
 def hourly_trending_hashtags(spark: SparkSession, data_dir: str, as_of: AsOf = None, k: int = 5) -> DataFrame:
-    return reports.hourly_trending_hashtags(popular_hashtags_view(spark, data_dir), as_of, k)
+    return reports.hourly_trending_hashtags(gold.popular_hashtags_view(gold.popular_hashtags_by_hour(_last_day(spark, data_dir, as_of))), as_of, k)
 
 
 # --- Gold tables and ranking views -------------------------------------------------

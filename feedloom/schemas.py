@@ -57,8 +57,8 @@ PAYLOAD_SCHEMA = T.StructType(
         T.StructField("tweet_type", _V),
         T.StructField("language", _V),
         T.StructField("region", _V),
-        T.StructField("hashtags", T.ArrayType(_S)),
-        T.StructField("mentions", T.ArrayType(_S)),
+        T.StructField("hashtags", T.VariantType()),
+        T.StructField("mentions", T.VariantType()),
         T.StructField("retweet_count", _S),
         T.StructField("like_count", _S),
         T.StructField("reply_count", _S),

@@ -26,13 +26,15 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedloom.operators import cleaning, ingest
-from feedloom.schemas import CORE_FIELDS
+from feedloom.schemas import CORE_FIELDS, MESSAGE_SCHEMA
 from feedloom.session import configure, work_dir
 from feedloom.sources import bronze as bronze_src
-from feedloom.sources import topic
+from feedloom.sources import tables, topic
 
 TOPIC_FILE = "tweet_messages.parquet"
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # State is kept for a week of event time, longer than any expected delay.
 WATERMARK = "7 days"
 
@@ -135,6 +137,7 @@ def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: b
         .outputMode("append")
         .partitionBy("date", "hour")
         .option("path", paths.bronze)
+        .option("timestampFormat", MICROSECONDS)
         .option("checkpointLocation", paths.checkpoint("bronze"))
     )
     rejects = (
@@ -142,6 +145,7 @@ def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: b
         .writeStream.format("json")
         .outputMode("append")
         .option("path", paths.quarantine)
+        .option("timestampFormat", MICROSECONDS)
         .option("checkpointLocation", paths.checkpoint("quarantine"))
     )
     return _run(landed, available_now), _run(rejects, available_now)
@@ -154,8 +158,17 @@ def read_bronze_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic table under ``data_dir`` read as a stream from its first record."""
-    return topic.read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE)
+    """The stored topic table under ``data_dir``, one file or a folder of files, as a stream from its first record.
+
+    A missing or empty table is an error, as a stream would wait for its files silently.
+    """
+    path = tables.table_path(data_dir, tables.TOPIC_TABLE)
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no topic files under {path}")
+    if len(files) == 1 and files[0].endswith(f"/{TOPIC_FILE}"):
+        return topic.read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE)
+    return topic.read_topic_stream(spark, path)
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -283,3 +283,31 @@ def test_numeric_string_types_are_stable(spark):
     schema = cleaning.silver_table(bronze(spark, [body])).schema
     types = {f.name: f.dataType for f in schema.fields}
     assert types["text_length"] == T.IntegerType() and types["total_engagement"] == T.LongType()
+
+
+def test_validation_survives_any_bytes(spark):
+    from feedloom.operators import ingest
+    from feedloom.session import configure
+
+    configure(spark)
+    # made-up record values, some deliberately broken
+    values = {
+        b'{"a":"\xe6\x97': "malformed", b'{"a":1}}': "malformed", b'{"a":1} {"b":2}': "malformed", b'{"a":1} x}': "malformed",
+        b"[1]]": "malformed", b'"a" "b"': "malformed", b'1},{"b":2': "malformed", b'{"a":1,"a":2}': None, b' {"a":null}\n': None,
+        b"[1]": "not_object", b"null": "empty", b"": "empty", b"{}": "empty",
+    }
+    rows = [(None, bytearray(v), "t", 0, i, None) for i, v in enumerate(values)]
+    schema = "msg_key binary, msg_value binary, topic string, kafka_partition int, msg_offset long, arrived_at timestamp"
+    df = spark.createDataFrame(rows, schema)
+    got = {r.msg_offset: r.reason for r in ingest.validate_messages(df).collect()}
+    assert got == dict(enumerate(values.values()))
+    assert ingest.decode_messages(df).where("is_object").count() == 3
+
+
+def test_casts_keep_only_strings_and_decimal_numbers(spark):
+    from feedloom.operators import cleaning
+
+    bodies = ['{"hashtags":["a",5],"sentiment_score":"0x1p3"}', '{"hashtags":["a",null],"sentiment_score":" 0.5 "}', '{"hashtags":[],"sentiment_score":"NaN"}', '{"hashtags":"a","sentiment_score":-1e-1}']
+    rows = cleaning.cast_payload(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert [r.hashtags for r in rows] == [None, ["a", None], [], None]
+    assert [r.sentiment_score for r in rows] == [None, 0.5, None, -0.1]

@@ -161,10 +161,19 @@ def test_publish_round_trip(spark, small_dir):
 def test_layer_catalog_resolves_qualified_names(spark, small_dir):
     from feedloom.plans import catalog
 
-    listing = {(r.namespace, r.table_name): r.row_count for r in catalog.layer_catalog(spark, small_dir).collect()}
+    listing = {(r.namespace, r.table_name): r.row_count for r in catalog.layer_catalog(spark, small_dir, "listed_").collect()}
     assert listing[("silver", "tweets")] == tables.silver_tweets(spark, small_dir).count()
     assert listing[("bronze", "objects")] == tables.bronze_objects(spark, small_dir).count()
     assert listing[("gold", "popular_hashtags_by_hour")] == queries.popular_hashtags_by_hour(spark, small_dir).count()
-    assert {"bronze", "silver", "gold"} <= {d.name for d in spark.catalog.listDatabases()}
-    assert spark.sql("SELECT count(*) FROM gold.hourly_activity_summary").first()[0] == listing[
+    assert {"listed_bronze", "listed_silver", "listed_gold"} <= {d.name for d in spark.catalog.listDatabases()}
+    assert spark.sql("SELECT count(*) FROM listed_gold.hourly_activity_summary").first()[0] == listing[
         ("gold", "hourly_activity_summary")]
+
+
+def test_layer_catalog_leaves_existing_tables_alone(spark, small_dir):
+    from feedloom.plans import catalog
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.range(3).write.mode("overwrite").saveAsTable("silver.tweets")
+    catalog.layer_catalog(spark, small_dir).collect()
+    assert spark.table("silver.tweets").count() == 3

@@ -118,3 +118,12 @@ def test_spike_rule_on_built_counts(spark):
     counts = spark.createDataFrame(rows, "hour timestamp, hashtag string, tweet_count bigint")
     got = jobs.spike_alerts(counts, h0).collect()
     assert [(r.hour, r.hashtag, r.tweet_count, r.baseline) for r in got] == [(h0 + dt.timedelta(hours=30), "#a", 25, 1.0)]
+
+
+def test_topic_folder_lands_like_one_file(spark, small_dir, tmp_path):
+    topic = spark.read.parquet(f"{small_dir}/tweet_messages.parquet")
+    topic.repartition(4).write.parquet(f"{tmp_path}/tweet_messages.parquet")
+    key = ["kafka_partition", "msg_offset"]
+    one = jobs.stream_ingest_bronze(spark, small_dir).select(*key, "date", "payload")
+    many = jobs.stream_ingest_bronze(spark, str(tmp_path)).select(*key, "date", "payload")
+    assert one.count() > 0 and sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
