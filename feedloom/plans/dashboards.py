@@ -9,11 +9,21 @@ DataFrame; nothing is recomputed from raw history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.functions.clock import AsOf
 from feedloom.operators import cleaning, gold, reports
-from feedloom.sources import stores
+from feedloom.plans import jobs
+from feedloom.session import configure, work_dir
+from feedloom.sources import stores, tables
+
+MEASURES = (
+    "tweet_count", "usage_count", "count", "avg_engagement", "total_mentions", "total_tweets", "overall_sentiment",
+    "overall_engagement",
+)
 
 
 def read_gold_table(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
@@ -47,3 +57,24 @@ def stored_dashboards(
         "language_performance_24h": reports.language_performance_24h(languages, as_of),
         "hourly_trending_hashtags": reports.hourly_trending_hashtags(hashtags, as_of),
     }
+
+
+def dashboard_values(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store Silver (each post once) and Gold, then list every panel's measures from the stored tables.
+
+    One row per panel row and measure, with up to three labels as text.
+    """
+    configure(spark)
+    silver, gold_root = f"{work_dir(spark, 'silver')}/silver", work_dir(spark, "gold")
+    stores.append_silver(cleaning.silver_posts(tables.silver_tweets(spark, data_dir)), silver)
+    jobs.refresh_gold(stores.read_silver(spark, silver), gold_root)
+
+    def listed(name: str, panel: DataFrame) -> DataFrame:
+        labels = [F.col(c).cast("string") for c in panel.columns if c not in MEASURES]
+        labels += [F.lit(None).cast("string")] * (3 - len(labels))
+        values = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in panel.columns if c in MEASURES]
+        named = [x.alias(f"label_{i}") for i, x in enumerate(labels, 1)]
+        return panel.select(F.lit(name).alias("panel"), *named, F.inline(F.array(*values)))
+
+    panels = stored_dashboards(spark, silver, gold_root, as_of)
+    return reduce(DataFrame.unionByName, (listed(n, p) for n, p in panels.items()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,6 +63,33 @@ def refresh_gold(posts: DataFrame, gold_root: str, fmt: str = "parquet") -> dict
         cached.unpersist()
 
 
+def refresh_touched_gold(posts: DataFrame, batch: DataFrame, gold_root: str) -> DataFrame:
+    """Rebuild only the stored Gold hours and days that the created posts of ``batch`` fall in.
+
+    ``posts`` is Silver including the batch. One row per Gold table and touched
+    bucket: its rows before and after, and the posts or mentions it counts now.
+    Other buckets keep their files; an empty batch changes nothing.
+    """
+    spark = posts.sparkSession
+    reports = []
+    for name, (build, bucket) in gold.GOLD_TABLES.items():
+        unit = "day" if name == "active_users_by_day" else "hour"
+        touched = batch.select(F.date_trunc(unit, "created_at").alias("bucket")).distinct()
+        table = build(posts.join(touched, F.date_trunc(unit, posts["created_at"]) == touched["bucket"], "left_semi"))
+        path = f"{gold_root.rstrip('/')}/{name}"
+        stored = stores.read_gold(spark, path, table.schema).withColumn("bucket", F.col(bucket).cast("timestamp"))
+        # counted before the partitions change
+        before = stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows_before")).checkpoint()
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(bucket).parquet(path)
+        measure = next(c for c in ("tweet_count", "tweets_count", "total_tweets") if c in table.columns)
+        stored = stores.read_gold(spark, path, table.schema).withColumn("bucket", F.col(bucket).cast("timestamp"))
+        after = stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows_after"), F.sum(measure).alias("count_after"))
+        counts = touched.join(before, "bucket", "left").join(after, "bucket", "left")
+        reports.append(counts.na.fill(0).select(F.lit(name).alias("table_name"), "bucket", "rows_before", "rows_after", "count_after"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def gold_row_counts(spark: SparkSession, written: dict[str, GoldWrite]) -> DataFrame:
     """The write report: one row per Gold table with the rows written."""
     return spark.createDataFrame(
@@ -151,7 +179,7 @@ def run_daily_batch(
     spark: SparkSession,
     objects: DataFrame,
     silver_path: str,
-    gold_root: str,
+    gold_root: str | None,
     day: str | dt.date | None = None,
     as_of: AsOf = None,
     fmt: str = "parquet",
@@ -162,7 +190,7 @@ def run_daily_batch(
     candidate per id; drop ids Silver already holds; append the rest; rebuild
     Gold from all of Silver.  The new rows are checkpointed before the append,
     so the returned frame does not re-run the anti-join against the grown
-    table.  Nothing is written when no row remains, and a rerun appends nothing.
+    table.  Without ``gold_root`` Gold is left to :func:`refresh_touched_gold`.  Nothing is written when no row remains, and a rerun appends nothing.
     """
     configure(spark)
     read_obs, valid_obs = Observation("bronze_read"), Observation("silver_valid")
@@ -182,6 +210,8 @@ def run_daily_batch(
     if counts["appended"] == 0:
         return result
     stores.append_silver(rows, silver_path, fmt, merge_schema=True)
+    if gold_root is None:
+        return result
     silver = stores.read_silver(spark, silver_path, fmt)
     result.gold = refresh_gold(cleaning.silver_posts(silver), gold_root, fmt)
     return result
@@ -307,3 +337,15 @@ def publish_keyed_json(spark: SparkSession, data_dir: str, sink_path: str | None
 def client_app_column(objects: DataFrame) -> DataFrame:
     """Bronze objects with the payload's ``client_app`` when it is a JSON string."""
     return objects.withColumn("client_app", json_string(cleaning.parse_payload(F.col("body"))["client_app"]))
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Pack all Bronze objects into larger files; records, bytes and write times per date and hour."""
+    configure(spark)
+    packed = bronze_src.packed_objects(tables.bronze_objects(spark, data_dir), path or f"{work_dir(spark, 'packed')}/bronze")
+    return packed.groupBy("date", "hour").agg(
+        F.count("body").alias("records"),
+        F.sum(F.octet_length("body")).cast("bigint").alias("payload_bytes"),
+        F.min("last_modified").alias("first_written"),
+        F.max("last_modified").alias("last_written"),
+    )

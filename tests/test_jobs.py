@@ -177,3 +177,38 @@ def test_layer_catalog_leaves_existing_tables_alone(spark, small_dir):
     spark.range(3).write.mode("overwrite").saveAsTable("silver.tweets")
     catalog.layer_catalog(spark, small_dir).collect()
     assert spark.table("silver.tweets").count() == 3
+
+
+def test_touched_gold_equals_full_rebuild(spark, small_dir, tmp_path):
+    posts = cleaning.silver_posts(tables.silver_tweets(spark, small_dir))
+    batch = posts.where("pmod(xxhash64(tweet_id), 9) = 0")
+    root = f"{tmp_path}/gold"
+    jobs.refresh_gold(posts.join(batch.select("tweet_id"), "tweet_id", "left_anti").select(*posts.columns), root)
+    report = jobs.refresh_touched_gold(posts, batch, root).collect()
+    assert report and all(r.rows_after >= r.rows_before for r in report)
+    for name, (build, _) in gold.GOLD_TABLES.items():
+        want = build(posts)
+        whole = [c for c, kind in want.dtypes if kind != "double"]  # means may differ in the last digit
+        got = stores.read_gold(spark, f"{root}/{name}", want.schema)
+        assert got.count() == want.count()
+        assert want.select(*whole).exceptAll(got.select(*whole)).count() == 0
+
+
+def test_packed_bronze_keeps_every_object_once(spark, small_dir, tmp_path):
+    from feedloom.sources import bronze
+
+    objects = tables.bronze_objects(spark, small_dir)
+    columns = ["object_key", "body", "last_modified"]
+    for part in (objects.limit(50), objects, objects):
+        packed = bronze.packed_objects(part, f"{tmp_path}/bronze").select(*columns)
+    assert packed.count() == objects.count() and objects.select(*columns).exceptAll(packed).count() == 0
+
+
+def test_dashboard_values_equal_the_panels(spark, small_dir):
+    from feedloom.plans import dashboards
+
+    as_of = "2026-12-29 12:30:00"
+    got = dashboards.dashboard_values(spark, small_dir, as_of).where("panel = 'tweet_type_distribution'")
+    want = queries.tweet_type_distribution(spark, small_dir, as_of)
+    assert got.select("metric").distinct().count() <= 2
+    assert {r.label_1 for r in got.collect()} == {r[0] for r in want.collect()}
