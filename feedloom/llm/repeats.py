@@ -30,6 +30,8 @@ BLOCK_BYTES = 4 << 20
 STEP_BYTES = 1 << 18
 #: Suffixes that are sorted at a time, unless one anchor has more.
 SUFFIXES = 200_000
+#: Strings in each piece of a fragment whose anchor is crowded.
+PIECE = 4
 #: The rank of a document without id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -215,16 +217,17 @@ def _batch(names: str, columns: list[list], kinds: list[pa.DataType]) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names.split())
 
 
-def _common(table: pa.Table) -> pa.Table:
-    """Of each block's grams in one bucket, which also occur elsewhere, as bits."""
+def _common(table: pa.Table, crowd: int) -> pa.Table:
+    """Of each block's grams in one bucket, which also occur elsewhere, and which in over ``crowd`` blocks, as bits."""
     blobs = [_from_planes(x) for x in table.column("grams").to_pylist()]
     known = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(g)).astype(bool) for x, g in zip(table.column("shared").to_pylist(), blobs, strict=True)]
     grams = np.concatenate(blobs)
     _, inverse, n = np.unique(grams, return_inverse=True, return_counts=True)
     repeated = n > 1
     repeated[inverse[np.concatenate(known)]] = True
-    bits = np.split(repeated[inverse], np.cumsum([len(g) for g in blobs])[:-1])
-    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "bits": pa.array([np.packbits(x).tobytes() for x in bits], _BINARY)})
+    ends = np.cumsum([len(g) for g in blobs])[:-1]
+    bits, crowded = ([np.packbits(x).tobytes() for x in np.split(some[inverse], ends)] for some in (repeated, n > crowd))
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "bits": pa.array(bits, _BINARY), "crowded": pa.array(crowded, _BINARY)})
 
 
 def _row_hashes(fragments: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
@@ -245,6 +248,34 @@ def _cut(text: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray, width
     return out
 
 
+def _hashes(room: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray, width: int) -> np.ndarray:
+    """One number for the text between ``lo`` and ``hi`` of each fragment, a part of them at a time."""
+    steps = [slice(i, i + (1 << 15)) for i in range(0, len(at), 1 << 15)]
+    return np.concatenate([np.zeros(0, np.uint64), *(_row_hashes(_cut(room, at[i], lo[i], hi[i], width), lo[i], hi[i]) for i in steps)])
+
+
+def _pieces(
+    room: np.ndarray, at: np.ndarray, grams: np.ndarray, lo: np.ndarray, hi: np.ndarray, crowded: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fragment, home, start and end of the pieces that are compared; equal strings of ``length`` bytes share a home.
+
+    A fragment is one piece, at home with its anchor. Where an anchor is crowded, as in
+    a passage that many documents quote, the text before and after the passage would
+    make all its fragments differ and meet in one place. There each piece holds a few
+    neighbouring strings and is at home with the bytes that these have in common.
+    """
+    width = 2 * length - GRAM
+    many = np.where(crowded, -(-(length - GRAM + 1) // PIECE), 1)
+    row = np.repeat(np.arange(len(at)), many)
+    first = (np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)) * PIECE
+    split, home, lo, hi = crowded[row], grams[row], lo[row], hi[row]
+    lo = np.where(split, np.maximum(lo, first), lo)
+    hi = np.where(split, np.minimum(hi, first + PIECE - 1 + length), hi)
+    home[split] = _hashes(room, at[row[split]], first[split] + PIECE - 1, first[split] + length, width)
+    use = hi - lo >= length
+    return row[use], home[use], lo[use], hi[use]
+
+
 _FOUND = ["block", "bucket", "index", "start", "end", "earliest"]
 
 
@@ -331,7 +362,7 @@ def _removed(batch: pa.RecordBatch, text: np.ndarray, ends: np.ndarray, gone: np
 
 
 def without_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, whole_characters: bool = False
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, whole_characters: bool = False, crowd: int = 64
 ) -> DataFrame:
     """Remove from each text every string of ``length`` bytes that also occurs in a document with a smaller key.
 
@@ -341,7 +372,8 @@ def without_repeats(
     across documents. With ``whole_characters`` a character goes only if all its
     bytes do, so ``kept`` is valid UTF-8. A null text is empty. A document without
     key comes after all others; rows with equal keys don't affect one another.
-    Columns of ``docs`` that are named like a result are replaced.
+    Columns of ``docs`` that are named like a result are replaced. Anchors that over
+    ``crowd`` blocks share are spread over the tasks; the result is the same.
     """
     if not GRAM < length <= 128:
         raise ValueError(f"length must be {GRAM + 1} to 128")
@@ -367,9 +399,9 @@ def without_repeats(
     common = (
         blocks.mapInArrow(sketched, "block long, bucket int, grams binary, shared binary")
         .groupBy("bucket")
-        .applyInArrow(_common, "block long, bucket int, bits binary")
+        .applyInArrow(lambda table: _common(table, crowd), "block long, bucket int, bits binary, crowded binary")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("bucket", "bits")).alias("common"))
+        .agg(F.collect_list(F.struct("bucket", "bits", "crowded")).alias("common"))
     )
 
     def fragmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -378,37 +410,39 @@ def without_repeats(
             for block, data, marks in zip(b.column(0).to_pylist(), b.column(1), b.column(2).to_pylist(), strict=True):
                 _, joined, ends, ranks = _opened(data.as_py())
                 s = _Sketch(joined, ends, length, buckets)
-                bits = {m["bucket"]: np.frombuffer(m["bits"], np.uint8) for m in marks or ()}
-                repeated = np.zeros(len(s.order), bool)
+                bits = {m["bucket"]: [np.frombuffer(m[x], np.uint8) for x in ("bits", "crowded")] for m in marks or ()}
+                repeated, crowded = np.zeros((2, len(s.order)), bool)
                 for bucket, (i, j) in zip(s.buckets.tolist(), s.parts, strict=True):
-                    repeated[s.order[i:j]] = np.unpackbits(bits[bucket], count=j - i).astype(bool)
+                    for marked, x in zip((repeated, crowded), bits[bucket], strict=True):
+                        marked[s.order[i:j]] = np.unpackbits(x, count=j - i).astype(bool)
                 use = repeated[s.inverse]
-                at, grams, doc = s.at[use] - side, s.grams[use], s.doc[use]
+                at, grams, doc, crowded = s.at[use] - side, s.grams[use], s.doc[use], crowded[s.inverse][use]
                 lo = np.maximum(0, np.concatenate([[0], ends[:-1]])[doc] - at)
                 hi = width - np.maximum(0, at + width - ends[doc])
                 use = hi - lo >= length
-                at, grams, doc, lo, hi = (x[use] for x in (at, grams, doc, lo, hi))
+                at, grams, doc, lo, hi, crowded = (x[use] for x in (at, grams, doc, lo, hi, crowded))
                 room = np.concatenate([np.zeros(side, np.uint8), joined, np.zeros(width + 8, np.uint8)])
-                steps = [slice(i, i + (1 << 15)) for i in range(0, len(at), 1 << 15)]
-                hashes = [_row_hashes(_cut(room, at[i] + side, lo[i], hi[i], width), lo[i], hi[i]) for i in steps]
-                hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
-                _, pick, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-                bucket = ((grams[pick] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                place = np.empty(len(order), np.int64)
-                place[order] = np.arange(len(order))
+                _, pick, inverse = np.unique(_hashes(room, at + side, lo, hi, width), return_index=True, return_inverse=True)
                 first, last = np.full(len(pick), LAST), np.full(len(pick), -LAST - 1)
                 np.minimum.at(first, inverse, ranks[doc])
                 np.maximum.at(last, inverse, ranks[doc])
+                source, home, lo, hi = _pieces(room, at[pick] + side, grams[pick], lo[pick], hi[pick], crowded[pick], length)
+                bucket = ((home >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                # distinct fragments are numbered as their first pieces lie in the buckets
+                _, earliest = np.unique(source[order], return_index=True)
+                number = np.empty(len(pick), np.int64)
+                number[np.argsort(earliest)] = np.arange(len(pick))
                 present, starts = np.unique(bucket[order], return_index=True)
-                places = _ipc(pa.RecordBatch.from_arrays([pa.array(at), pa.array(place[inverse])], names=["at", "fragment"]))
-                firsts = np.stack([present, starts], 1).astype("<i8").tobytes()
-                out = [(block, -1 - block % buckets, 0, firsts, places)]
+                places = _ipc(pa.RecordBatch.from_arrays([pa.array(at), pa.array(number[inverse])], names=["at", "fragment"]))
+                steps = np.diff(number[source[order]], prepend=0)
+                layout = _ipc(pa.RecordBatch.from_arrays([pa.array([x]) for x in (present, starts, steps)], names=["bucket", "start", "steps"]))
+                out = [(block, -1 - block % buckets, 0, layout, places)]
                 for k, i, j in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)], strict=False):
                     own = order[i:j]
-                    p = pick[own]
-                    texts = _cut(room, at[p] + side, lo[p], hi[p], width)
-                    columns = (texts, lo[p].astype("u1"), hi[p].astype("u1"), first[own], last[own])
+                    p = source[own]
+                    texts = _cut(room, at[pick[p]] + side, lo[own], hi[own], width)
+                    columns = (texts, lo[own].astype("u1"), hi[own].astype("u1"), first[p], last[p])
                     packed = pa.compress(b"".join(x.tobytes() for x in columns), "zstd", asbytes=True)
                     out.append((block, k, j - i, packed, None))
                 yield _batch("block bucket n packed places", list(zip(*out, strict=True)), kinds)
@@ -438,9 +472,11 @@ def without_repeats(
                     at, fragment = put.column(0).to_numpy(), put.column(1).to_numpy()
                     order = np.argsort(fragment, kind="stable")
                     bounds = np.searchsorted(fragment[order], np.arange(int(fragment.max()) + 2))
-                    base = dict(np.frombuffer(own["index"], "<i8").reshape(-1, 2).tolist())
+                    layout = pa.ipc.open_stream(own["index"]).read_next_batch()
+                    base = dict(zip(*(layout.column(i)[0].as_py() for i in (0, 1)), strict=True))
+                    numbers = np.cumsum(layout.column(2).flatten().to_numpy())
                     for r in repeats:
-                        own = np.frombuffer(r["index"], "<u4").astype(np.int64) + base[r["bucket"]]
+                        own = numbers[np.frombuffer(r["index"], "<u4").astype(np.int64) + base[r["bucket"]]]
                         start, end = np.frombuffer(r["start"], "u1").astype(np.int64), np.frombuffer(r["end"], "u1").astype(np.int64)
                         earliest = np.frombuffer(r["earliest"], "<i8")
                         many = bounds[own + 1] - bounds[own]

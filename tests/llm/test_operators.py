@@ -113,11 +113,12 @@ def brute_repeats(rows, length):
     return out
 
 
-@pytest.mark.parametrize("length", [30, 50])
-def test_repeats_equal_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "crowd"), [(30, 64), (50, 64), (27, 0), (50, 0), (50, 1)])
+def test_repeats_equal_brute_force(spark, length, crowd):
     texts = made_up_texts()
     df = documents(spark, texts)
-    got = {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in repeats.without_repeats(df, length=length).collect()}
+    left = repeats.without_repeats(df, length=length, crowd=crowd)
+    got = {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in left.collect()}
     assert got == brute_repeats(list(enumerate(texts)), length)
     for r in repeats.without_repeats(df, length=length, whole_characters=True).collect():
         bytes(r.kept).decode()
