@@ -200,9 +200,24 @@ def popular_hashtags_view(gold: DataFrame) -> DataFrame:
 
 
 def active_users_view(gold: DataFrame) -> DataFrame:
-    """Rank authors within each day by posts, then user_id and username (NULL last)."""
-    order = [F.col("tweets_count").desc(), F.col("user_id").asc_nulls_last(), F.col("username").asc_nulls_last()]
-    return _ranked(gold, "day", order, "rank_in_day")
+    """Rank authors within each day by posts, then user_id and username (NULL last).
+
+    Authors are ranked within groups of equal post count and first id characters;
+    the sizes of the groups before are added, so no task sorts all authors of a day.
+    """
+    group = ["day", "tweets_count", "_start"]
+    authors = gold.withColumn("_start", F.substring("user_id", 1, 3))
+    earlier = (
+        Window.partitionBy("day")
+        .orderBy(F.col("tweets_count").desc(), F.col("_start").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    sizes = authors.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(*[F.col(c).alias(f"{c}_") for c in group], F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group).orderBy(F.col("user_id").asc_nulls_last(), F.col("username").asc_nulls_last())
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in group]
+    ranked = authors.withColumn("_rank", F.row_number().over(within)).join(before, same)
+    return ranked.select(*gold.columns, (F.col("_before") + F.col("_rank")).cast("int").alias("rank_in_day"))
 
 
 def regional_activity_view(gold: DataFrame) -> DataFrame:

@@ -73,11 +73,14 @@ def overwrite_gold(df: DataFrame, path: str, bucket: str, fmt: str = "parquet")
     Overwrite is static: partitions missing from the new content are removed
     too.  A rebuild replaces the whole table anyway, so task output is moved
     into place as each task commits (file committer algorithm 2) instead of
-    in one serial pass over every bucket folder at job commit.
+    in one serial pass over every bucket folder at job commit.  A day holds a row
+    per author, so days are rebalanced instead: Spark splits a large one over
+    several tasks and files.
     """
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = df.hint("rebalance", bucket) if bucket == "day" else df.repartition(writers, bucket)
     (
-        df.repartition(writers, bucket)
+        spread
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedloom.operators import cleaning, ingest
 from feedloom.schemas import CORE_FIELDS, MESSAGE_SCHEMA
@@ -271,23 +270,31 @@ def write_changes(path: str, on_batch=None):
     """A foreachBatch function that stores each batch's updated rows under ``batch_id=N``.
 
     Rewriting a replayed batch replaces its own folder, so the change log is
-    exactly once.  ``on_batch(updates, batch_id)`` runs after each write.
+    exactly once.  ``on_batch(updates, batch_id)`` runs after each write, on the
+    stored rows.
     """
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        updates.write.mode("overwrite").parquet(folder)
         if on_batch is not None:
-            on_batch(updates, batch_id)
+            on_batch(updates.sparkSession.read.schema(updates.schema).parquet(folder), batch_id)
 
     return handle
 
 
+def start_change_log(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty change log unless there is one, so that it can be read before the first change."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+
+
 def latest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
     """The current table of a change log: the row of the latest batch per key."""
     return cleaning.keep_first(changes, key, [F.col("batch_id").desc()]).drop("batch_id")
 
 
 def start_aggregate_stream(aggregated: DataFrame, path: str, checkpoint: str, on_batch=None, available_now=True):
+    start_change_log(aggregated.sparkSession, path, aggregated.schema)
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_changes(path, on_batch))
@@ -303,9 +310,9 @@ def read_changes(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
 def run_post_pipeline(spark: SparkSession, data_dir: str, paths: StreamPaths) -> None:
     """Topic to streaming Silver, then Silver to the real-time Gold tables and alerts."""
     start_silver_stream(topic_records(spark, data_dir), paths)
-    posts = silver_post_stream(spark, paths)
+    start_change_log(spark, paths.alerts, EVALUATION_SCHEMA)
     start_aggregate_stream(
-        hashtag_counts_stream(posts),
+        hashtag_counts_stream(silver_post_stream(spark, paths)),
         paths.hashtag_counts,
         paths.checkpoint("hashtag_counts"),
         on_batch=alert_updater(paths),
@@ -336,74 +343,73 @@ def streaming_language_windows(spark: SparkSession, data_dir: str, root: str | N
 # --- Spike alerts ---------------------------------------------------------------------------
 
 
-def spike_alerts(
-    counts: DataFrame,
-    first_hour,
-    min_count: int = 20,
-    factor: float = 3.0,
-    lookback_hours: int = 24,
-) -> DataFrame:
-    """Hours in which a hashtag's count is at least ``min_count`` and ``factor`` times its baseline.
+#: An alert compares an hour with so many hours before it.
+LOOKBACK_HOURS = 24
+
+EVALUATION_SCHEMA = "hour timestamp, hashtag string, tweet_count bigint, baseline double, is_spike boolean"
+
+
+def spike_levels(counts: DataFrame, min_count: int = 20, factor: float = 3.0) -> DataFrame:
+    """Each hour and hashtag with its baseline and whether the count is a spike.
 
-    The baseline is the mean count over the ``lookback_hours`` hours before,
-    hours without the tag counting 0, so it is the windowed sum divided by the
-    window length.  Only hours starting at least ``lookback_hours`` after
-    ``first_hour`` (the hour of the earliest post) qualify.
+    The baseline is the mean count over the ``LOOKBACK_HOURS`` hours before, hours
+    without the tag counting 0. A spike has at least ``min_count`` posts and
+    ``factor`` times the baseline.
     """
-    hour_index = (F.unix_seconds("hour") / 3600).cast("long")
-    w = Window.partitionBy("hashtag").orderBy("_h").rangeBetween(-lookback_hours, -1)
-    with_base = counts.withColumn("_h", hour_index).withColumn(
-        "baseline", F.coalesce(F.sum("tweet_count").over(w), F.lit(0)) / F.lit(float(lookback_hours))
+    w = Window.partitionBy("hashtag").orderBy("_h").rangeBetween(-LOOKBACK_HOURS, -1)
+    total = F.coalesce(F.sum("tweet_count").over(w), F.lit(0))
+    leveled = counts.withColumn("_h", (F.unix_seconds("hour") / 3600).cast("long")).withColumn(
+        "baseline", total / F.lit(float(LOOKBACK_HOURS))
     )
-    earliest = F.lit(first_hour).cast("timestamp")
-    return with_base.where(
-        (F.col("hour") >= earliest + F.expr(f"INTERVAL {lookback_hours} HOURS"))
-        & (F.col("tweet_count") >= min_count)
-        & (F.col("tweet_count") >= F.col("baseline") * factor)
-    ).select("hour", "hashtag", "tweet_count", "baseline")
+    spike = (F.col("tweet_count") >= min_count) & (F.col("tweet_count") >= F.col("baseline") * factor)
+    return leveled.select("hour", "hashtag", "tweet_count", "baseline", spike.alias("is_spike"))
+
+
+def full_history(levels: DataFrame, posts: DataFrame) -> DataFrame:
+    """The spikes in hours that start at least ``LOOKBACK_HOURS`` after the hour of the earliest post."""
+    first = posts.agg(F.date_trunc("hour", F.min("created_at")).alias("_first"))
+    late_enough = F.col("hour") >= F.col("_first") + F.expr(f"INTERVAL {LOOKBACK_HOURS} HOURS")
+    spikes = levels.where("is_spike").join(F.broadcast(first), late_enough)
+    return spikes.select("hour", "hashtag", "tweet_count", "baseline")
 
 
 def alert_updater(paths: StreamPaths, min_count: int = 20, factor: float = 3.0):
-    """After each hashtag-count batch, re-evaluate alerts for the touched hours and the day after them.
+    """After each hashtag-count batch, evaluate the hours it touches and the day after them.
 
-    Evaluations are written to the alert change log with the batch id, so the
-    latest evaluation per (hour, hashtag) is the current alert state.
+    Evaluations are written to the alert log with the batch id; the latest per hour
+    and hashtag counts. Whether an hour has a full day of posts before it is decided
+    by the reader, since a late post can change that for hours no batch touches.
+    Only the part of the count log around the touched hours is read.
     """
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        counts = read_changes(spark, paths.hashtag_counts, ["hour", "hashtag"])
-        first = read_stream_silver(spark, paths).agg(F.min(F.date_trunc("hour", "created_at"))).first()[0]
-        if first is None:
+        low, high = updates.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
+        if low is None:
             return
-        # Each updated hour changes its own count and the baseline of the 24 hours after it.
-        affected = updates.select(
-            "hashtag",
-            F.explode(F.sequence("hour", F.col("hour") + F.expr("INTERVAL 24 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias(
-                "hour"
-            ),
-        ).distinct()
-        scope = counts.join(affected, ["hour", "hashtag"], "left_semi")
-        tags = counts.join(affected.select("hashtag").distinct(), "hashtag", "left_semi")
-        alerts = spike_alerts(tags, first, min_count, factor).join(affected, ["hour", "hashtag"], "left_semi")
-        evaluated = scope.select("hour", "hashtag").join(
-            alerts.withColumn("is_alert", F.lit(True)), ["hour", "hashtag"], "left"
-        )
-        evaluated.withColumn("is_alert", F.coalesce("is_alert", F.lit(False))).write.mode("overwrite").parquet(
+        day = LOOKBACK_HOURS * 3600
+        near = F.col("hour").between(F.timestamp_seconds(F.lit(low - day)), F.timestamp_seconds(F.lit(high + day)))
+        counts = latest_rows(spark.read.parquet(paths.hashtag_counts).where(near), ["hour", "hashtag"])
+        hours = F.expr(f"sequence(hour, hour + INTERVAL {LOOKBACK_HOURS} HOURS, INTERVAL 1 HOUR)")
+        touched = updates.select(F.col("hashtag").alias("_tag"), F.explode(hours).alias("_hour")).distinct()
+        same_tag = F.col("hashtag").eqNullSafe(F.col("_tag"))
+        tags = counts.join(updates.select(F.col("hashtag").alias("_tag")).distinct(), same_tag, "left_semi")
+        levels = spike_levels(tags, min_count, factor)
+        levels.join(touched, same_tag & (F.col("hour") == F.col("_hour")), "left_semi").write.mode("overwrite").parquet(
             f"{paths.alerts}/batch_id={batch_id}"
         )
 
     return on_batch
 
 
+def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current alerts of the real-time pipeline."""
+    return full_history(read_changes(spark, paths.alerts, ["hour", "hashtag"]), read_stream_silver(spark, paths))
+
+
 def streaming_spike_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the real-time pipeline over the whole topic; the current alerts."""
     configure(spark)
     paths = StreamPaths(root or work_dir(spark, "stream"))
     run_post_pipeline(spark, data_dir, paths)
-    try:
-        current = read_changes(spark, paths.alerts, ["hour", "hashtag"])
-    except AnalysisException:
-        schema = "hour timestamp, hashtag string, tweet_count bigint, baseline double"
-        return spark.createDataFrame([], schema)
-    return current.where("is_alert").select("hour", "hashtag", "tweet_count", "baseline")
+    return read_alerts(spark, paths)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,29 +101,53 @@ def test_language_windows_equal_batch(spark, data_dir, pipeline):
     assert got.agg(F.sum("tweet_count")).first()[0] == 2 * posts.count()
 
 
+def _alerts_at_once(spark, paths):
+    counts = jobs.read_changes(spark, paths.hashtag_counts, ["hour", "hashtag"])
+    return jobs.full_history(jobs.spike_levels(counts), jobs.read_stream_silver(spark, paths))
+
+
 def test_spike_alerts_equal_batch_rule(spark, pipeline):
-    counts = jobs.read_changes(spark, pipeline.hashtag_counts, ["hour", "hashtag"])
-    first = jobs.read_stream_silver(spark, pipeline).agg(F.min(F.date_trunc("hour", "created_at"))).first()[0]
-    want = jobs.spike_alerts(counts, first)
-    try:
-        got = jobs.read_changes(spark, pipeline.alerts, ["hour", "hashtag"]).where("is_alert")
-    except Exception:
-        got = want.limit(0)
-    cols = ["hour", "hashtag", "tweet_count"]
-    assert _rows(got, cols) == _rows(want, cols)
+    cols = ["hour", "hashtag", "tweet_count", "baseline"]
+    assert _rows(jobs.read_alerts(spark, pipeline), cols) == _rows(_alerts_at_once(spark, pipeline), cols)
 
 
 def test_spike_rule_on_built_counts(spark):
-    import datetime as dt
-
     h0 = dt.datetime(2026, 12, 1)
     rows = [(h0 + dt.timedelta(hours=i), "#a", 1) for i in range(30)] + [(h0 + dt.timedelta(hours=30), "#a", 25),
                                                                          (h0 + dt.timedelta(hours=5), "#b", 40)]
     counts = spark.createDataFrame(rows, "hour timestamp, hashtag string, tweet_count bigint")
-    got = jobs.spike_alerts(counts, h0).collect()
+    posts = spark.createDataFrame([(h0,), (h0 + dt.timedelta(days=1),)], "created_at timestamp")
+    got = jobs.full_history(jobs.spike_levels(counts), posts).collect()
     assert [(r.hour, r.hashtag, r.tweet_count, r.baseline) for r in got] == [(h0 + dt.timedelta(hours=30), "#a", 25, 1.0)]
 
 
+def test_late_posts_change_alerts_over_several_runs(spark, tmp_path):
+    """Posts made up for the test arrive in three parts; a late one makes an earlier spike an alert."""
+    spike, second = "2026-12-02T12:05:00", "2026-12-03T01:30:00"
+    parts = [
+        [("2026-12-02T00:10:00", "#other")] + [(spike, "#a")] * 25,
+        [("2026-12-01T03:00:00", "#other")],
+        [(spike, "#a")] * 2 + [(second, "#b")] * 30,
+    ]
+    expected = [[], [("#a", 25)], [("#a", 27), ("#b", 30)]]
+    schema = tables.tweet_messages(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").schema
+    paths, offset = jobs.StreamPaths(work_dir(spark, "late-test")), 0
+    for part, want in zip(parts, expected, strict=True):
+        records = []
+        for created, tag in part:
+            post = {"tweet_id": f"post-{offset}", "text": "made up", "created_at": created, "hashtags": [tag]}
+            record = {"msg_key": post["tweet_id"].encode(), "msg_value": json.dumps(post).encode(), "topic": "posts",
+                      "kafka_partition": 0, "msg_offset": offset, "arrived_at": dt.datetime(2026, 12, 4, 0, 0, offset % 60)}
+            records.append(tuple(record[c] for c in schema.fieldNames()))
+            offset += 1
+        spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/tweet_messages.parquet")
+        jobs.run_post_pipeline(spark, str(tmp_path), paths)
+        got = jobs.read_alerts(spark, paths)
+        assert _rows(got, ["hashtag", "tweet_count"]) == want
+        cols = ["hour", "hashtag", "tweet_count", "baseline"]
+        assert _rows(got, cols) == _rows(_alerts_at_once(spark, paths), cols)
+
+
 def test_topic_folder_lands_like_one_file(spark, small_dir, tmp_path):
     topic = spark.read.parquet(f"{small_dir}/tweet_messages.parquet")
     topic.repartition(4).write.parquet(f"{tmp_path}/tweet_messages.parquet")
