@@ -31,7 +31,7 @@ STEP_BYTES = 1 << 18
 #: Suffixes that are sorted at a time, unless one anchor has more.
 SUFFIXES = 200_000
 #: Strings in each piece of a fragment whose anchor is crowded.
-PIECE = 4
+PIECE = 7
 #: The rank of a document without id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -182,6 +182,16 @@ def _opened(rows: bytes) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.nda
     return batch, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), ranks
 
 
+def _odd_surroundings(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A bit of the hash of the text around each anchor: where surroundings differ between blocks, so does this."""
+    side = length - GRAM
+    room = np.concatenate([np.zeros(side, np.uint8), text, np.zeros(side + 8, np.uint8)])
+    loads = np.ndarray(len(room) - 7, "<u8", room, strides=(1,))
+    after = side + GRAM
+    places = [p for o in range(0, side, 8) for p in (o, after + min(o, side - 8))]
+    return (_gram_hash([loads[at + p] for p in places]) & np.uint64(1)).astype(bool)
+
+
 class _Sketch:
     """A block's anchors by bucket: their distinct gram hashes in the order in which all steps see them."""
 
@@ -196,6 +206,7 @@ class _Sketch:
         self.order = np.argsort((bucket << 24) | short, kind="stable")
         self.short = short[self.order].astype("<u4")
         self.shared = (self.doc[order[last]] != self.doc[first])[self.order] if len(distinct) else np.zeros(0, bool)
+        self.odd = _odd_surroundings(text, self.at[first], length)[self.order]
         self.buckets, starts = np.unique(bucket[self.order], return_index=True)
         self.parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.order)], strict=True)) if len(starts) else []
 
@@ -218,15 +229,20 @@ def _batch(names: str, columns: list[list], kinds: list[pa.DataType]) -> pa.Reco
 
 
 def _common(table: pa.Table, crowd: int) -> pa.Table:
-    """Of each block's grams in one bucket, which also occur elsewhere, and which in over ``crowd`` blocks, as bits."""
+    """Of each block's grams in one bucket, which also occur elsewhere and which are crowded, as bits.
+
+    A crowded gram has many blocks whose surroundings of it differ: over ``crowd`` / 2 with each value of a hashed bit.
+    """
     blobs = [_from_planes(x) for x in table.column("grams").to_pylist()]
     known = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(g)).astype(bool) for x, g in zip(table.column("shared").to_pylist(), blobs, strict=True)]
     grams = np.concatenate(blobs)
     _, inverse, n = np.unique(grams, return_inverse=True, return_counts=True)
     repeated = n > 1
     repeated[inverse[np.concatenate(known)]] = True
+    odd = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(g)) for x, g in zip(table.column("odd").to_pylist(), blobs, strict=True)]
+    odds = np.bincount(inverse, np.concatenate(odd), len(n))
     ends = np.cumsum([len(g) for g in blobs])[:-1]
-    bits, crowded = ([np.packbits(x).tobytes() for x in np.split(some[inverse], ends)] for some in (repeated, n > crowd))
+    bits, crowded = ([np.packbits(x).tobytes() for x in np.split(some[inverse], ends)] for some in (repeated, np.minimum(odds, n - odds) > crowd / 2))
     return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "bits": pa.array(bits, _BINARY), "crowded": pa.array(crowded, _BINARY)})
 
 
@@ -373,7 +389,8 @@ def without_repeats(
     bytes do, so ``kept`` is valid UTF-8. A null text is empty. A document without
     key comes after all others; rows with equal keys don't affect one another.
     Columns of ``docs`` that are named like a result are replaced. Anchors that over
-    ``crowd`` blocks share are spread over the tasks; the result is the same.
+    ``crowd`` blocks have in different surroundings are spread over the tasks; the
+    result is the same.
     """
     if not GRAM < length <= 128:
         raise ValueError(f"length must be {GRAM + 1} to 128")
@@ -391,13 +408,18 @@ def without_repeats(
                 _, joined, ends, _ = _opened(data.as_py())
                 s = _Sketch(joined, ends, length, buckets)
                 yield _batch(
-                    "block bucket grams shared",
-                    [[block] * len(s.parts), s.buckets, [_planes(s.short[i:j]) for i, j in s.parts], [np.packbits(s.shared[i:j]).tobytes() for i, j in s.parts]],
-                    [pa.int64(), pa.int32(), _BINARY, _BINARY],
+                    "block bucket grams shared odd",
+                    [
+                        [block] * len(s.parts),
+                        s.buckets,
+                        [_planes(s.short[i:j]) for i, j in s.parts],
+                        *([np.packbits(x[i:j]).tobytes() for i, j in s.parts] for x in (s.shared, s.odd)),
+                    ],
+                    [pa.int64(), pa.int32(), _BINARY, _BINARY, _BINARY],
                 )
 
     common = (
-        blocks.mapInArrow(sketched, "block long, bucket int, grams binary, shared binary")
+        blocks.mapInArrow(sketched, "block long, bucket int, grams binary, shared binary, odd binary")
         .groupBy("bucket")
         .applyInArrow(lambda table: _common(table, crowd), "block long, bucket int, bits binary, crowded binary")
         .groupBy("block")

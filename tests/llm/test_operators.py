@@ -113,7 +113,7 @@ def brute_repeats(rows, length):
     return out
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(30, 64), (50, 64), (27, 0), (50, 0), (50, 1)])
+@pytest.mark.parametrize(("length", "crowd"), [(30, 64), (50, 64), (27, -1), (50, -1), (50, 1)])
 def test_repeats_equal_brute_force(spark, length, crowd):
     texts = made_up_texts()
     df = documents(spark, texts)
