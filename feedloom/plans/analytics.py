@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import analytics, cleaning, models
+from feedloom.operators import analytics, cleaning, models, monitoring, profiles
 from feedloom.session import checkpoint_root, configure, work_dir
 from feedloom.sources import tables
 
@@ -35,6 +35,23 @@ def language_volume_moving_average(spark: SparkSession, data_dir: str) -> DataFr
     return analytics.language_volume_moving_average(_posts(spark, data_dir))
 
 
+def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.author_profile_history(_posts(spark, data_dir))
+
+
+def _layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    configure(spark)
+    return tables.tweet_messages(spark, data_dir), tables.bronze_objects(spark, data_dir), tables.silver_tweets(spark, data_dir)
+
+
+def post_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.post_lineage(*_layers(spark, data_dir))
+
+
+def layer_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.layer_health_hourly(*_layers(spark, data_dir))
+
+
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return analytics.reply_thread_roots(_posts(spark, data_dir))

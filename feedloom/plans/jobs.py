@@ -265,6 +265,25 @@ def retention_report(
     return b.unionByName(s)
 
 
+def gold_retention(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, days: int = RETENTION_DAYS["gold"], gold_root: str | None = None
+) -> DataFrame:
+    """Build the Gold tables and report which of their hours and days retention keeps.
+
+    Whole UTC dates are kept or expire together. Nothing is deleted; see :func:`expire_partitions`.
+    """
+    configure(spark)
+    posts = cleaning.silver_posts(tables.silver_tweets(spark, data_dir))
+    written = refresh_gold(posts, gold_root or work_dir(spark, "gold"))
+    oldest = F.date_sub(F.to_date(as_of_column(as_of)), days)
+    reports = []
+    for name, table in written.items():
+        bucket = F.col(gold.GOLD_TABLES[name][1]).cast("timestamp").alias("bucket")
+        rows = table.read(spark).groupBy(bucket).agg(F.count(F.lit(1)).alias("rows"))
+        reports.append(rows.select(F.lit(name).alias("table_name"), "*", (F.to_date("bucket") >= oldest).alias("kept")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def expire_partitions(
     spark: SparkSession, table: str, column: str, as_of: AsOf, days: int, enabled: bool = False
 ) -> list[str]:

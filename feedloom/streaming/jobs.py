@@ -178,6 +178,18 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str, root: str | None =
     return read_bronze_landing(spark, paths)
 
 
+def topic_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Copy the topic, read as a stream from its first record, in the columns in which a broker delivers it."""
+    configure(spark)
+    root = root or work_dir(spark, "topic-copy")
+    broker = {"msg_key": "key", "msg_value": "value", "kafka_partition": "partition", "msg_offset": "offset", "arrived_at": "timestamp"}
+    records = topic_records(spark, data_dir).withColumnsRenamed(broker)
+    records = records.select("key", "value", "topic", "partition", "offset", "timestamp")
+    copy = records.writeStream.format("parquet").option("path", f"{root}/records").option("checkpointLocation", f"{root}/_checkpoint")
+    _run(copy)
+    return spark.read.schema(records.schema).parquet(f"{root}/records")
+
+
 # --- Streaming Silver -------------------------------------------------------------------
 
 
