@@ -2,103 +2,198 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNKNOWN = 0
+from feedloom.llm.frames import stored
 
+#: Bytes of text whose distinct words and pairs are counted together.
+BLOCK = 24 << 20
+#: Words for each part of the n-gram counts, and the least number of parts.
+PART_WORDS, LEAST_PARTS = 1 << 21, 64
+SEED = 42
+#: Multiplies the hash of a pair's first word, so that "a b" and "b a" differ.
+FIRST = np.uint64(0x9E3779B97F4A7C15)
 
-def _codes(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
-    """Each word of the text with the one before it, as one number; the first word follows the start mark."""
-    words = (text or b"").lower().split()
-    size = len(ids) + 1
-    now = np.fromiter(map(ids.get, words, repeat(UNKNOWN)), np.int64, len(words))
-    before = np.concatenate([[size], now[:-1]]) if len(now) else now
-    return before * size + now
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed, with the numbers' lowest bytes first, then their second ones, and so on."""
+    raw = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
-def shared_vocabulary(texts: DataFrame, size: int) -> dict[bytes, int]:
-    """The ``size`` - 1 commonest words of the column ``text`` numbered from 1; every other word is unknown (0)."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            counts: Counter[bytes] = Counter()
-            for t in b.column(0).to_pylist():
-                counts.update((t or b"").lower().split())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"]
-            )
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _sequence(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, all words as numbers with a 0 before each text, and each number's hash."""
+    ids: defaultdict[bytes, int] = defaultdict(None, {b"": 0})
+    ids.default_factory = ids.__len__
+    sizes, words = np.zeros(len(texts), np.int32), [np.zeros(0, np.int32)]
+    for i, t in enumerate(texts):
+        if own := (t or b"").lower().split():
+            sizes[i] = len(own)
+            words += [np.zeros(1, np.int32), np.fromiter(map(ids.__getitem__, own), np.int32, len(own))]
+    return sizes, np.concatenate(words), np.fromiter(map(xxhash.xxh64_intdigest, ids, repeat(SEED)), np.uint64, len(ids))
 
-    words = texts.select(F.col("text").cast("binary")).mapInArrow(counted, "word binary, n long")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size - 1).collect()
-    return {bytes(r["word"]): i for i, r in enumerate(top, 1)}
 
+def _pairs(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hash of each word with the one before it; the first word of a text follows the mark 0."""
+    at = np.flatnonzero(words)
+    return hashes[words[at - 1]] * FIRST + hashes[words[at]]
 
-def pair_counts(texts: DataFrame, ids: dict[bytes, int]) -> np.ndarray:
-    """How often each known word follows each, over every text: rows by the word before, the last row for the start.
 
-    Pairs are counted in the tasks and summed by Spark; there are at most
-    (vocabulary + 1) x vocabulary sums, whatever the corpus holds.
+def _blocks(rows: DataFrame, target: bool) -> DataFrame:
+    """Texts (``key``, ``text``) as numbered words, many texts to a row."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            sizes, words, hashes = _sequence(texts)
+            own = pa.concat_arrays(keys)
+            values = [[uuid.uuid4().hex], [target], [len(words)], [_packed(sizes)], [_packed(words)], [_packed(hashes)]]
+            return pa.RecordBatch.from_arrays(
+                [*map(pa.array, values), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)],
+                names=["block", "target", "n_words", "sizes", "words", "hashes", "keys"],
+            )
+
+        keys, texts, size = [], [], 0
+        for b in batches:
+            start = 0
+            for i, t in enumerate(b.column(1)):
+                texts.append(t.as_py())
+                size += len(texts[-1] or b"")
+                if size >= BLOCK:
+                    keys.append(b.column(0).slice(start, i + 1 - start))
+                    yield block()
+                    keys, texts, size, start = [], [], 0, i + 1
+            keys.append(b.column(0).slice(start))
+        if texts:
+            yield block()
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(
+        encoded, f"block string, target boolean, n_words long, sizes binary, words binary, hashes binary, keys array<{kind}>"
+    )
+
+
+def _block_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often each word and pair occurs in each block, dealt into ``parts`` ranges of their hashes.
+
+    A word or pair is sent once for each block that has it, however common it is.
     """
-    size = len(ids) + 1
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
         for b in batches:
-            codes = [_codes(t, ids) for t in b.column(0).to_pylist()]
-            found, n = np.unique(np.concatenate(codes) if codes else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], names=["code", "n"])
-
-    pairs = texts.select(F.col("text").cast("binary")).mapInArrow(counted, "code long, n long")
-    sums = pairs.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros((size + 1) * size)
-    out[sums.column("code").to_numpy()] = sums.column("n").to_numpy()
-    return out.reshape(size + 1, size)
-
+            for r in b.to_pylist():
+                words, hashes = _unpacked(r["words"], np.int32), _unpacked(r["hashes"], np.uint64)
+                order = np.argsort(hashes)
+                columns = []
+                for found, n in (
+                    (hashes[order], np.bincount(words, minlength=len(hashes))[order]),
+                    np.unique(_pairs(words, hashes), return_counts=True, return_inverse=True)[::2],
+                ):
+                    cuts = np.searchsorted(found, ends)
+                    columns += [pa.array([_packed(np.diff(x, prepend=x.dtype.type(0))) for x in np.split(found, cuts)], pa.binary())]
+                    columns += [pa.array([_packed(x.astype(np.int64)) for x in np.split(n, cuts)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["block"]] * parts), pa.array([r["target"]] * parts), pa.array(range(parts), pa.int32()), *columns],
+                    names=["block", "target", "part", "words", "n_words", "pairs", "n_pairs"],
+                )
+
+    return blocks.select("block", "target", "words", "hashes").mapInArrow(
+        counted, "block string, target boolean, part int, words binary, n_words binary, pairs binary, n_pairs binary"
+    )
+
+
+def _corpus_counts(counts: DataFrame) -> DataFrame:
+    """For each block of documents, how often its words and pairs occur in all target texts and in all documents.
+
+    ``totals`` holds, for the part: words in the target texts and in the
+    documents, then distinct words in each.
+    """
 
-def losses(counts: np.ndarray, strength: float = 50.0) -> np.ndarray:
-    """Negative log probability of each word after each; rare contexts lean on how common the word is by itself."""
-    alone = (counts.sum(0) + 1) / (counts.sum() + counts.shape[1])
-    return -np.log((counts + strength * alone) / (counts.sum(1, keepdims=True) + strength)).astype(np.float32)
+    def summed(rows: pa.Table) -> pa.Table:
+        target = np.array(rows["target"].to_pylist(), bool)
+        columns, totals = [], []
+        for kind in ("words", "pairs"):
+            keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows[kind].to_pylist()]
+            n = [_unpacked(x, np.int64) for x in rows[f"n_{kind}"].to_pylist()]
+            cuts = np.cumsum([len(x) for x in keys])[:-1]
+            wanted = np.repeat(target, [len(x) for x in keys])
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            for side in (wanted, ~wanted):
+                sums = np.bincount(at, np.concatenate(n) * side, len(distinct)).astype(np.int64)
+                columns.append(pa.array([_packed(x) for x, t in zip(np.split(sums[at], cuts), target, strict=True) if not t], pa.binary()))
+                if kind == "words":
+                    totals.append((int(sums.sum()), int(np.count_nonzero(sums))))
+        asked = rows.filter(pa.array(~target))
+        return pa.table(
+            [asked["block"], asked["part"], *columns, pa.array([[x for y in zip(*totals, strict=True) for x in y]] * len(asked), pa.list_(pa.int64()))],
+            names=["block", "part", "words_target", "words_all", "pairs_target", "pairs_all", "totals"],
+        )
+
+    return counts.groupBy("part").applyInArrow(
+        summed, "block string, part int, words_target binary, words_all binary, pairs_target binary, pairs_all binary, totals array<long>"
+    )
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: int = 2048
+    docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", strength: float = 50.0
 ) -> DataFrame:
     """Score how much better a model of ``target`` predicts each document than a model of all ``docs``.
 
-    Both models are word-pair models with the vocabulary of the target texts and
-    the same smoothing. Returns ``key``, ``n_tokens``, ``target_loss`` and
-    ``background_loss`` (mean per token, in nats) and ``score``, their difference:
-    below zero the text is more like the target. A text without words scores 0.
-    """
-    spark = docs.sparkSession
-    wanted = target.select(F.col(text).alias("text"))
-    ids = shared_vocabulary(wanted, vocabulary)
-    every = docs.select(F.col(text).alias("text"))
-    tables = np.stack([losses(pair_counts(x, ids)).ravel() for x in (wanted, every)], 1)
-    model = spark.sparkContext.broadcast((ids, tables))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, loss = model.value
-        for b in batches:
-            n, sums = [], []
-            for t in b.column(1).to_pylist():
-                codes = _codes(t, known)
-                n.append(len(codes))
-                sums.append(loss[codes].sum(0, np.float64) / max(1, len(codes)))
-            own, other = np.array(sums, float).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), pa.array(own), pa.array(other), pa.array(own - other)],
-                names=["key", "n_tokens", "target_loss", "background_loss", "score"],
-            )
+    Both are word-pair models over every word of both tables. A pair leans on how
+    common its word is by itself with the weight of ``strength`` words, and that on
+    how common the word is in both tables together with the weight of the model's
+    distinct words (Witten and Bell, 1991), so a word that the target lacks counts
+    against it. Words and pairs are told apart by 64-bit hashes.
 
+    Returns ``key``, ``n_tokens``, ``target_loss`` and ``background_loss`` (mean
+    per token, in nats) and ``score``, their difference: below zero the text is
+    more like the target. A text without words scores 0.
+    """
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    body = F.col(text).cast("binary").alias("text")
+    every = _blocks(docs.select(F.col(key).alias("key"), body), False)
+    wanted = _blocks(target.select(F.lit(None).cast(kind).alias("key"), body), True)
+    blocks = stored(every.unionByName(wanted), "numbered-words")
+    parts = max(LEAST_PARTS, (blocks.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS)
+    counts = _corpus_counts(_block_counts(blocks, parts))
+
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        r, found = block.drop(["keys"]).to_pylist()[0], found.sort_by("part")
+        sizes, words, hashes = _unpacked(r["sizes"], np.int32), _unpacked(r["words"], np.int32), _unpacked(r["hashes"], np.uint64)
+        order, at = np.argsort(hashes), np.flatnonzero(words)
+        pair = np.unique(_pairs(words, hashes), return_inverse=True)[1]
+        now, before, doc = words[at], words[at - 1], np.repeat(np.arange(len(sizes)), sizes)
+        totals = np.sum(found["totals"].to_pylist(), 0)
+        single = np.zeros((2, len(hashes)))
+        for i, side in enumerate(("target", "all")):
+            single[i, order] = np.concatenate([_unpacked(x, np.int64) for x in found[f"words_{side}"].to_pylist()])
+        common = single.sum(0) / max(1, totals[:2].sum())
+        losses = []
+        for i, side in enumerate(("target", "all")):
+            n, distinct = totals[i], max(1, totals[i + 2])
+            alone = strength * (single[i] + distinct * common) / (n + distinct)
+            both = np.concatenate([_unpacked(x, np.int64) for x in found[f"pairs_{side}"].to_pylist()])
+            loss = np.log((single[i] + strength)[before] / (both[pair] + alone[now]))
+            losses.append(np.bincount(doc, loss, len(sizes)) / np.maximum(1, sizes))
+        return pa.table(
+            [block["keys"].combine_chunks().flatten(), pa.array(sizes, pa.int64()), *map(pa.array, (*losses, losses[0] - losses[1]))],
+            names=["key", "n_tokens", "target_loss", "background_loss", "score"],
+        )
+
     schema = f"key {kind}, n_tokens long, target_loss double, background_loss double, score double"
-    return rows.mapInArrow(scored, schema).withColumnRenamed("key", key)
+    own = blocks.where(~F.col("target")).select("block", "sizes", "words", "hashes", "keys")
+    return own.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(scored, schema).withColumnRenamed("key", key)

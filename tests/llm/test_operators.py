@@ -138,6 +138,38 @@ def test_lm_scores_prefer_the_target(spark):
     assert len(rows) == 80 + len(ODD) and rows[80].n_tokens == 0 and rows[80].score == 0
 
 
+def brute_losses(texts, model, every, strength=50):
+    """Mean loss of each text under the word pairs of ``model``; ``every`` has all texts of both models."""
+    split = [[b"", *w] if (w := (t or "").encode().lower().split()) else [] for t in texts]
+    model, every = ([[b"", *w] for t in x if (w := (t or "").encode().lower().split())] for x in (model, every))
+    one, two, common = Counter(x for w in model for x in w), Counter(p for w in model for p in zip(w, w[1:])), Counter(x for w in every for x in w)
+
+    def loss(a, b):
+        alone = (one[b] + len(one) * common[b] / common.total()) / (one.total() + len(one))
+        return -math.log((two[a, b] + strength * alone) / (one[a] + strength))
+
+    return [sum(map(loss, w, w[1:])) / max(1, len(w) - 1) for w in split]
+
+
+def test_lm_scores_use_every_word(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK", 5_000)  # words and pairs are counted over several blocks
+    r = random.Random(8)
+    texts = made_up_texts() + [" ".join(f"w{r.randrange(6_000)}" for _ in range(300)) for _ in range(30)]
+    target = texts[10:20] + [" ".join(f"w{r.randrange(3_000)}" for _ in range(300)) for _ in range(30)]
+    rows = {x.doc_id: x for x in lm_scoring.cross_entropy_difference(documents(spark, texts), documents(spark, target)).collect()}
+    assert len(rows) == len(texts)
+    for name, model in (("target_loss", target), ("background_loss", texts)):
+        assert [rows[i][name] for i in range(len(texts))] == pytest.approx(brute_losses(texts, model, texts + target))
+
+
+def test_lm_scores_tell_rare_words_apart(spark):
+    common = [f"c{i}" for i in range(3_000)]
+    target = [" ".join(common)] * 3 + ["topic theme subject"]
+    docs = [*target, "topic theme subject", "other strange matter"]
+    rows = {x.doc_id: x.score for x in lm_scoring.cross_entropy_difference(documents(spark, docs), documents(spark, target)).collect()}
+    assert rows[4] < rows[5] and rows[5] > 0
+
+
 def test_quality_on_held_out_rows(spark):
     r = random.Random(2)
     words = ["".join(r.choices("abcdefgh", k=r.randint(2, 8))) for _ in range(300)]
