@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(script|style|template|noscript|svg|title|textarea|iframe|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*+>",

@@ -281,6 +281,13 @@ def test_main_text():
     assert [extraction.main_text(x) for x in (None, "", "<", "<!-- ", "<p>", "<script>x")][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", '<svg class="i" data-x="a>b" />', "<svg viewBox='0 0 1 1'><text>x</text></svg>"])
+def test_main_text_goes_on_after_an_icon(icon):
+    page = f"{icon}<article><p>Before, one. {icon}After, two.</p><p>Third, as well.</p></article>"
+    assert extraction.main_text(page) == "Before, one. After, two. Third, as well."
+    assert extraction.main_text(f"{page}<svg><path d=''/></svg>") == "Before, one. After, two. Third, as well."
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 64)  # the crowded group spans several blocks
     g = np.random.default_rng(6)
