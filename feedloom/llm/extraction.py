@@ -29,34 +29,60 @@ _INLINE = frozenset(
 )
 #: An opened tag that ends an open one of its kind, as their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_PAGE_PARTS = frozenset("nav footer aside form button menu dialog".split())
-#: Words in a class, id or role that name page furniture.
+_PAGE_PARTS = frozenset("nav footer aside button menu dialog".split())
+#: Tags, and words in a class, id or role, that name page furniture.
 _FURNITURE = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer form login menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 _MAIN = frozenset(("article", "main"))
+_PAGE = frozenset(("html", "body"))
+#: What the ratio of text in named furniture is multiplied by.
+FURNITURE_SHARE = 1 / 16
+
+
+class Element:
+    """An open tag of a page, with what its text counts as."""
+
+    __slots__ = ("furniture", "main", "named", "out", "parent", "path", "size", "tag")
+
+    def __init__(self, tag: str, names: str, parent: Element | None):
+        words = {tag, *re.split(r"[^a-z]+", names)} if names else {tag}
+        self.tag, self.parent, self.size = tag, parent, 0
+        self.path = f"{parent.path if parent else ''}/{tag}{'.' + names if names else ''}"
+        self.main = tag in _MAIN or parent is not None and parent.main
+        self.out = tag in _PAGE_PARTS or tag == "header" and not self.main or parent is not None and parent.out
+        self.named = tag not in _PAGE | _MAIN and bool(words & _FURNITURE or not self.main and "header" in words)
+        self.furniture = False
 
 
 class Node(NamedTuple):
-    """A run of text: its root-to-leaf tag path, its block in page order, and whether a main element holds it."""
+    """A run of text with its block in page order and the innermost element around it."""
 
-    path: str
     block: int
-    main: bool
     text: str
+    element: Element
+
+    @property
+    def path(self) -> tuple[str, bool]:
+        """The root-to-leaf tag path, and whether it is in furniture."""
+        return self.element.path, self.element.furniture
 
 
 def text_nodes(html: str) -> list[Node]:
-    """The texts of a page with their tag paths, without scripts, styles, comments and page furniture."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path so far, inside furniture, inside a main element
+    """The texts of a page in their elements, without scripts, styles, comments, navigation and footers.
+
+    An element named like furniture counts as such unless it holds most of the page's text.
+    """
+    stack = [Element("html", "", None)]
+    elements = [*stack]
     nodes: list[Node] = []
     block = at = 0
 
     def say(text: str) -> None:
-        if text and not (stack and stack[-1][2]):
-            nodes.append(Node(stack[-1][1] if stack else "", block, bool(stack and stack[-1][3]), unescape(text)))
+        if text and not stack[-1].out:
+            nodes.append(Node(block, unescape(text), stack[-1]))
 
     for m in _PIECE.finditer(html):
         say(html[at : m.start()])
@@ -67,27 +93,30 @@ def text_nodes(html: str) -> list[Node]:
         if tag not in _INLINE:
             block += 1
         if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
             continue
         if tag in _VOID or m[4].endswith("/") and tag not in _INLINE and tag not in ("p", "div"):
             continue
         ends = _CLOSES.get(tag, ())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in ends or stack[i][0] == "p" and tag not in _INLINE:
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag in ends or stack[i].tag == "p" and tag not in _INLINE:
                 del stack[i:]
                 break
-            if stack[i][0] not in _INLINE and stack[i][0] not in ends:
+            if stack[i].tag not in _INLINE and stack[i].tag not in ends:
                 break
-        path, out, main = stack[-1][1:] if stack else ("", False, False)
         names = " ".join(filter(None, (x for n in _NAMES.findall(m[4]) for x in n))).lower() if "=" in m[4] else ""
-        words = set(re.split(r"[^a-z]+", names))
-        main = main or tag in _MAIN
-        out = out or tag in _PAGE_PARTS or bool(words & _FURNITURE) or not main and (tag == "header" or "header" in words)
-        stack.append((tag, f"{path}/{tag}{'.' + names if names else ''}", out, main))
+        stack.append(Element(tag, names, stack[-1]))
+        elements.append(stack[-1])
     say(html[at:])
+    for n in nodes:
+        n.element.size += len(n.text.strip())
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    for e in elements[1:]:
+        e.furniture = e.parent.furniture or e.named and 2 * e.size <= elements[0].size
     return nodes
 
 
@@ -97,32 +126,35 @@ def main_text(html: str | None, share: float = 0.4) -> str:
     For each tag path, text length and punctuation per node are fused into one
     ratio; ratios are smoothed over neighbouring nodes, so that a heading counts
     with its paragraphs, and paths that reach ``share`` of the page's best are
-    kept. Where the page marks its main element, a path inside counts fourfold
-    and nothing outside is kept.
+    kept. Names of page furniture lower a path's ratio. Where the page marks its main element, a path inside counts
+    fourfold and nothing outside is kept.
     """
     every = text_nodes(html or "")
     nodes = [n for n in every if not n.text.isspace()]
-    if any(n.main for n in nodes):
-        nodes = [n for n in nodes if n.main]
+    main = any(n.element.main for n in nodes)
+    if main:
+        nodes = [n for n in nodes if n.element.main]
     if not nodes:
         return ""
-    size: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for n in nodes:
-        s = size[n.path]
+    paths = [n.path for n in nodes]
+    size: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0, 0])
+    for n, p in zip(nodes, paths, strict=True):
+        s = size[p]
         s[0] += 1
         s[1] += len(n.text)
         s[2] += len(_PUNCTUATION.findall(n.text))
     ratio = {p: math.log1p(length / k) + math.log1p(marks / k) for p, (k, length, marks) in size.items()}
-    own = [ratio[n.path] for n in nodes]
-    smooth: dict[str, float] = defaultdict(float)
-    for i, n in enumerate(nodes):
+    own = [ratio[p] for p in paths]
+    smooth: dict[tuple[str, bool], float] = defaultdict(float)
+    for i, p in enumerate(paths):
         near = own[max(0, i - 1) : i + 2]
-        smooth[n.path] += (own[i] + sum(near) / len(near)) / 2 / size[n.path][0]
+        smooth[p] += (own[i] + sum(near) / len(near)) / 2 / size[p][0] * (FURNITURE_SHARE if p[1] else 1)
     best = max(smooth.values())
-    kept = {p for p, x in smooth.items() if x * (4 if nodes[0].main else 1) >= share * best}
+    kept = [smooth[p] * (4 if main else 1) >= share * best for p in paths]
+    chosen = {id(n) for n, k in zip(nodes, kept, strict=True) if k}
     blocks: dict[int, list[str]] = defaultdict(list)
     for n in every:
-        if n.path in kept and n.main == nodes[0].main:
+        if id(n) in chosen or n.text.isspace():
             blocks[n.block].append(n.text)
     return " ".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 

@@ -288,6 +288,30 @@ def test_main_text_goes_on_after_an_icon(icon):
     assert extraction.main_text(f"{page}<svg><path d=''/></svg>") == "Before, one. After, two. Third, as well."
 
 
+PROSE = "A paragraph of some length, with commas, and a full stop. " * 7
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><p>{}</p></body>",
+        "<body class='no-sidebar fixed-header'><article><p>{}</p></article></body>",
+        "<article class='post comments-open'><p>{}</p></article>",
+        "<main id=widget><p>{}</p></main>",
+        "<div class='sidebar layout'><p>{}</p></div><div class=sidebar><p>More, to read.</p></div>",
+        "<form id=page><div><p>{}</p></div></form>",
+    ],
+)
+def test_names_of_furniture_never_drop_the_article(page):
+    assert extraction.main_text(page.format(PROSE)) == PROSE.strip()
+
+
+def test_text_that_is_all_in_named_elements_stays():
+    # Made-up forum posts.
+    posts = [f"Post {i}, which says a few words, and ends." for i in range(5)]
+    assert extraction.main_text("".join(f"<div class=comment>{x}</div>" for x in posts)) == " ".join(posts)
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 64)  # the crowded group spans several blocks
     g = np.random.default_rng(6)
