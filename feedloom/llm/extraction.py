@@ -45,13 +45,14 @@ FURNITURE_SHARE = 1 / 16
 class Element:
     """An open tag of a page, with what its text counts as."""
 
-    __slots__ = ("furniture", "main", "named", "out", "parent", "path", "size", "tag")
+    __slots__ = ("furniture", "link", "main", "named", "out", "parent", "path", "size", "tag")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
         words = {tag, *re.split(r"[^a-z]+", names)} if names else {tag}
         self.tag, self.parent, self.size = tag, parent, 0
         self.path = f"{parent.path if parent else ''}/{tag}{'.' + names if names else ''}"
         self.main = tag in _MAIN or parent is not None and parent.main
+        self.link = tag == "a" or parent is not None and parent.link
         self.out = tag in _PAGE_PARTS or tag == "header" and not self.main or parent is not None and parent.out
         self.named = tag not in _PAGE | _MAIN and bool(words & _FURNITURE or not self.main and "header" in words)
         self.furniture = False
@@ -120,13 +121,43 @@ def text_nodes(html: str) -> list[Node]:
     return nodes
 
 
+def _with_gaps(nodes: list[Node], kept: list[bool]) -> list[bool]:
+    """Keep as well what belongs to the containers of kept texts, such as short list items and table cells.
+
+    All that lies between kept texts of one container stays. So does what comes
+    before or after them, apart from blocks of links, if they are most of the
+    container's text and it isn't the whole page. Furniture never does.
+    """
+    spans: dict[Element, list[int]] = {}
+    for i, n in enumerate(nodes):
+        if kept[i]:
+            e = n.element
+            while e.tag in _INLINE and e.parent:
+                e = e.parent
+            for holder in filter(None, (e, e.parent)):
+                span = spans.setdefault(holder, [i, i, 0])
+                span[1] = i
+                span[2] += len(n.text.strip())
+    told = {n.block for n in nodes if not n.element.link}
+    out = [*kept]
+    for i, n in enumerate(nodes):
+        e = None if kept[i] or n.element.furniture else n.element
+        while e and not out[i]:
+            if e in spans:
+                first, last, size = spans[e]
+                out[i] = first < i < last or e.tag not in _PAGE and 2 * size > e.size and n.block in told
+            e = e.parent
+    return out
+
+
 def main_text(html: str | None, share: float = 0.4) -> str:
     """The article of a page, its blocks in page order joined by one space.
 
     For each tag path, text length and punctuation per node are fused into one
     ratio; ratios are smoothed over neighbouring nodes, so that a heading counts
     with its paragraphs, and paths that reach ``share`` of the page's best are
-    kept. Names of page furniture lower a path's ratio. Where the page marks its main element, a path inside counts
+    kept, with the short texts that belong to them. Names of page furniture lower
+    a path's ratio. Where the page marks its main element, a path inside counts
     fourfold and nothing outside is kept.
     """
     every = text_nodes(html or "")
@@ -150,7 +181,7 @@ def main_text(html: str | None, share: float = 0.4) -> str:
         near = own[max(0, i - 1) : i + 2]
         smooth[p] += (own[i] + sum(near) / len(near)) / 2 / size[p][0] * (FURNITURE_SHARE if p[1] else 1)
     best = max(smooth.values())
-    kept = [smooth[p] * (4 if main else 1) >= share * best for p in paths]
+    kept = _with_gaps(nodes, [smooth[p] * (4 if main else 1) >= share * best for p in paths])
     chosen = {id(n) for n, k in zip(nodes, kept, strict=True) if k}
     blocks: dict[int, list[str]] = defaultdict(list)
     for n in every:

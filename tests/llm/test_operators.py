@@ -312,6 +312,19 @@ def test_text_that_is_all_in_named_elements_stays():
     assert extraction.main_text("".join(f"<div class=comment>{x}</div>" for x in posts)) == " ".join(posts)
 
 
+def test_short_items_between_paragraphs_stay():
+    items = [f"item no {i:02}" for i in range(10)]
+    lists = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    table = "<table>" + "".join(f"<tr><td>{x}</td><td>{i}</td></tr>" for i, x in enumerate(items)) + "</table>"
+    cells = [y for i, x in enumerate(items) for y in (x, str(i))]
+    text = PROSE.strip()
+    menu = "<div><ul><li><a>Home</a><li><a>News</a></ul></div>"
+    for short, words in ((lists, items), (table, cells)):
+        inside = " ".join([text, *words, text])
+        assert extraction.main_text(f"<body>{menu}<p>{text}</p>{short}<p>{text}</p>{menu}") == inside
+        assert extraction.main_text(f"{menu}<div><p>{text}</p>{short}</div>{menu}") == " ".join([text, *words])
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 64)  # the crowded group spans several blocks
     g = np.random.default_rng(6)
