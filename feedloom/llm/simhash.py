@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints and their neighbours one bit away."""
 
 from __future__ import annotations
 
@@ -55,7 +55,8 @@ def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 4) -> D
     """Links (``a``, ``b``) that join all fingerprints in column ``simhash`` at most ``max_distance`` (0 or 2) bits apart.
 
     Each fingerprint is cut into segments, and every segment is replaced by the
-    members of its Hamming ball of radius one; these are its table keys. Two
+    members of its Hamming ball of radius one; these are its table keys. Together
+    they are the fingerprint and its 64 neighbours, whatever ``segments`` is. Two
     fingerprints two bits apart share such a key: each reaches it by changing one
     of the two bits. All that share a key are at most two bits apart, so linking
     them to the smallest one, after checking the complete distance, joins the same
