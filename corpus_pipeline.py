@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no run of ten words with the benchmark."""
-    return docs.where(~decontamination.leaked(F.col("text"), read_table(spark, data_dir, "benchmark"), window=10))
+    return decontamination.without_leaks(docs, read_table(spark, data_dir, "benchmark"), window=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

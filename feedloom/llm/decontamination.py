@@ -13,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.frames import stored
+
 #: Bytes of benchmark text that one search holds; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 8_000_000
 #: Bytes of normalised text searched at a time.
@@ -141,10 +143,10 @@ def _chunks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _join(a: list[dict], b: list[tuple[int, int]]) -> list[dict]:
-    """The union of two lists of word ranges."""
+def _joined(ranges: list[dict]) -> list[dict]:
+    """The union of word ranges."""
     out: list[dict] = []
-    for first, end in sorted([*((x["first"], x["end"]) for x in a), *b]):
+    for first, end in sorted((x["first"], x["end"]) for x in ranges):
         if out and first <= out[-1]["end"]:
             out[-1]["end"] = max(end, out[-1]["end"])
         else:
@@ -155,31 +157,73 @@ def _join(a: list[dict], b: list[tuple[int, int]]) -> list[dict]:
 _FOUND = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
 
-def _searches(items: DataFrame, window: int, item_key: str, item_text: str) -> list[Broadcast]:
-    """The items' passages, in as many parts as their size asks for."""
+def _parts(items: DataFrame, item_key: str, item_text: str) -> tuple[DataFrame, int]:
+    """The items' names and texts, and in how many parts their size asks to search for them."""
     raw = items.select(F.col(item_key).cast("string").alias("name"), F.col(item_text).cast("binary").alias("text"))
     size = raw.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // ITEMS_AT_ONCE))
-    found = []
-    for k in range(parts):
-        rows = raw.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).collect()
-        passages = Passages([(r[0], bytes(r[1]) if r[1] is not None else None) for r in rows], window)
-        found.append(items.sparkSession.sparkContext.broadcast(passages))
-    return found
+    return raw, max(1, -(-size // ITEMS_AT_ONCE))
 
 
-def leaked(text: Column, items: DataFrame, window: int = 10, item_key: str = "item_id", item_text: str = "text") -> Column:
-    """Whether a text holds any run of ``window`` words of an item; a null text doesn't."""
+def _passages(raw: DataFrame, parts: int, part: int, window: int) -> Broadcast:
+    """One part of the items' passages."""
+    rows = raw.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+    passages = Passages([(r[0], bytes(r[1]) if r[1] is not None else None) for r in rows], window)
+    return raw.sparkSession.sparkContext.broadcast(passages)
 
-    def part(passages: Broadcast) -> Column:
+
+def without_leaks(
+    docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", item_key: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents that hold no run of ``window`` words of an item; one with a null text stays.
+
+    Only one part of a large benchmark is in memory at a time.
+    """
+
+    def hit(passages: Broadcast) -> Column:
         @F.pandas_udf("boolean")
-        def hit(texts: pd.Series) -> pd.Series:
+        def found(texts: pd.Series) -> pd.Series:
             own = texts.tolist()
             return pd.Series([bool(r[1]) for i, j in _chunks(own) for r in passages.value.find(own[i:j])], dtype=bool)
 
-        return hit(text.cast("binary"))
+        return found(F.col(text).cast("binary"))
 
-    return reduce(Column.__or__, map(part, _searches(items, window, item_key, item_text)))
+    raw, parts = _parts(items, item_key, item_text)
+    if parts == 1:
+        return docs.where(~hit(_passages(raw, 1, 0, window)))
+    rows = stored(docs.withColumn("_at", F.monotonically_increasing_id()), "searched")
+    leaks = []
+    for k in range(parts):
+        passages = _passages(raw, parts, k, window)
+        leaks.append(stored(rows.where(hit(passages)).select("_at"), "leaks"))
+        passages.destroy()
+    return rows.join(reduce(DataFrame.unionByName, leaks), "_at", "left_anti").drop("_at")
+
+
+def _marked(rows: DataFrame, passages: Broadcast) -> DataFrame:
+    """``key``, ``n_words``, ``hits`` and ``items`` of each row (``key``, ``text``) for one part of the items."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b.column(1).to_pylist()
+            for i, j in _chunks(texts):
+                found = passages.value.find(texts[i:j])
+                hits = [[{"first": first, "end": end} for first, end in r[1]] for r in found]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        b.column(0).slice(i, j - i),
+                        pa.array([r[0] for r in found], pa.int64()),
+                        pa.array(hits, _FOUND),
+                        pa.array([r[2] for r in found], pa.list_(pa.string())),
+                    ],
+                    names=["key", "n_words", "hits", "items"],
+                )
+
+    return rows.mapInArrow(search, _marks(rows))
+
+
+def _marks(rows: DataFrame) -> str:
+    kind = rows.schema["key"].dataType.simpleString()
+    return f"key {kind}, n_words long, hits array<struct<first:long,end:long>>, items array<string>"
 
 
 def contamination(
@@ -197,34 +241,28 @@ def contamination(
     ``n_words``, ``hits`` (word ranges, end exclusive) and ``items`` (ids as
     sorted strings) for every row. A null or wordless text has no words and no
     hits; so has an empty benchmark. Items without id are searched for but not named.
+    Only one part of a large benchmark is in memory at a time; what it finds is stored.
     """
-    searches = _searches(items, window, item_key, item_text)
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"key {kind}, text binary, n_words long, hits array<struct<first:long,end:long>>, items array<string>"
-    found = docs.select(
-        F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.lit(None).cast("array<struct<first:long,end:long>>").alias("hits"), F.lit(None).cast("array<string>").alias("items"),
+    raw, parts = _parts(items, item_key, item_text)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    if parts == 1:
+        return _marked(rows, _passages(raw, 1, 0, window)).withColumnRenamed("key", key)
+    numbered = F.struct(F.monotonically_increasing_id().alias("at"), "key").alias("key")
+    rows = stored(rows.select(numbered, "text"), "searched")
+    found = []
+    for k in range(parts):
+        passages = _passages(raw, parts, k, window)
+        marked = _marked(rows, passages)
+        found.append(stored(marked.where(F.size("hits") > 0) if k else marked, "benchmark-hits"))
+        passages.destroy()
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            hits = pa.array([_joined(x) for x in b.column(2).to_pylist()], _FOUND)
+            names = pa.array([sorted({*x}) for x in b.column(3).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), hits, names], names=["key", "n_words", "hits", "items"])
+
+    every = reduce(DataFrame.unionByName, found).groupBy("key").agg(
+        F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items"))
     )
-    for k, passages in enumerate(searches, 1):
-
-        def search(batches: Iterator[pa.RecordBatch], passages=passages, last=k == len(searches)) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                texts = b.column(1).to_pylist()
-                for i, j in _chunks(texts):
-                    own = b.slice(i, j - i)
-                    rows = passages.value.find(texts[i:j])
-                    hits = [_join(a or [], r[1]) for a, r in zip(own.column(3).to_pylist(), rows, strict=True)]
-                    names = [sorted({*(a or []), *r[2]}) for a, r in zip(own.column(4).to_pylist(), rows, strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            own.column(0),
-                            pa.nulls(j - i, pa.binary()) if last else own.column(1),
-                            pa.array([r[0] for r in rows], pa.int64()),
-                            pa.array(hits, _FOUND),
-                            pa.array(names, pa.list_(pa.string())),
-                        ],
-                        names=["key", "text", "n_words", "hits", "items"],
-                    )
-
-        found = found.mapInArrow(search, schema)
-    return found.select(F.col("key").alias(key), "n_words", "hits", "items")
+    return every.mapInArrow(merged, _marks(every)).select(F.col("key.key").alias(key), "n_words", "hits", "items")

@@ -230,11 +230,41 @@ def test_contamination_equals_brute_force(spark, monkeypatch):
         df = documents(spark, texts)
         rows = decontamination.contamination(df, table).collect()
         assert {r.doc_id: (r.n_words, {i for h in r.hits for i in range(h.first, h.end)}, r["items"]) for r in rows} == want
-        leaks = {r.doc_id for r in df.where(decontamination.leaked(F.col("text"), table)).collect()}
-        assert leaks == {i for i, x in want.items() if x[1]}
+        clean = sorted(r.doc_id for r in decontamination.without_leaks(df, table).collect())
+        assert clean == [i for i, x in want.items() if not x[1]]
     assert decontamination.contamination(df, table.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_benchmark_parts_are_released_in_turn(spark, monkeypatch):
+    live = []
+
+    class Counted:
+        def __init__(self, part):
+            self.part = part
+            live.append(1)
+
+        def destroy(self):
+            live.pop()
+            self.part.destroy()
+
+        def __reduce__(self):
+            return self.part.__reduce__()
+
+    make = decontamination._passages
+
+    def one(*args):
+        assert not live
+        return Counted(make(*args))
+
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 200)
+    monkeypatch.setattr(decontamination, "_passages", one)
+    texts = made_up_texts(10)
+    items = spark.createDataFrame(list(enumerate(texts[:4])), "item_id long, text string")
+    for search in (decontamination.contamination, decontamination.without_leaks):
+        assert search(documents(spark, texts), items).count() > 0
+        assert not live
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
