@@ -233,3 +233,10 @@ def test_topic_clusters_cover_posts(spark, small_dir):
     posts = cleaning.silver_posts(tables.silver_tweets(spark, small_dir))
     assert got.count() == posts.count() == got.select("tweet_id").distinct().count()
     assert got.select("topic_id").distinct().count() > 1
+
+
+def test_topics_use_words_of_a_single_post(spark):
+    words = ["apple", "pear", "plum", "river", "lake", "pond"]  # made-up posts of one word
+    posts = spark.createDataFrame([(str(i), w, []) for i, w in enumerate(words)], "tweet_id string, text string, hashtags array<string>")
+    rows = models.content_topic_clusters(posts, k=2).collect()
+    assert len(rows) == len(words) and {t for r in rows for t in r.topic_terms} == {*words}
