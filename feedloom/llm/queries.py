@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontamination, embeddings, extraction, lm_scoring, packing, quality, repeats, sharding, simhash, warc
+from feedloom.llm import decontamination, embeddings, extraction, lm_scoring, packing, quality, repeats, search, sharding, simhash, warc
 from feedloom.llm.frames import checkpoint_root
 from feedloom.sources.tables import read_table
 
@@ -118,3 +118,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label grouped by a cosine of at least 0.93."""
     found = embeddings.linked_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.93)
     return found.withColumnRenamed("component", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth embedding."""
+    return search.top_scores(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
