@@ -6,6 +6,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -13,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Attributes: a quote opens a value only right after an equals sign, and only if it is closed.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(script|style|template|noscript|svg|title|textarea|iframe|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<svg\b{_ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|template|noscript|svg|title|textarea|iframe|select)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
     r"|<[!?][^>]*+>",
     re.I | re.S,
 )
@@ -30,31 +33,49 @@ _INLINE = frozenset(
 #: An opened tag that ends an open one of its kind, as their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _PAGE_PARTS = frozenset("nav footer aside button menu dialog".split())
-#: Tags, and words in a class, id or role, that name page furniture.
+#: Tags and names that mean page furniture. A class, id or role counts if it holds such a word and else only vague ones.
 _FURNITURE = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer footer form login menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related "
+    "disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+_VAGUE = frozenset(
+    "area bar block bottom box col column container content global inner item left list main outer page panel primary right "
+    "secondary section site slot thread top unit wrap wrapper".split()
+)
 _MAIN = frozenset(("article", "main"))
 _PAGE = frozenset(("html", "body"))
 #: What the ratio of text in named furniture is multiplied by.
 FURNITURE_SHARE = 1 / 16
 
 
+@lru_cache(maxsize=4096)
+def furniture_name(tag: str, names: str) -> str:
+    """The kind of page furniture that a tag or one of its class, id and role names means: "header", "other" or ""."""
+    kind = "other" if tag in _FURNITURE else ""
+    for name in names.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w} - _VAGUE
+        if words == {"header"}:
+            kind = kind or "header"
+        elif words and words - {"header"} <= _FURNITURE:
+            kind = "other"
+    return kind
+
+
 class Element:
     """An open tag of a page, with what its text counts as."""
 
-    __slots__ = ("furniture", "link", "main", "named", "out", "parent", "path", "size", "tag")
+    __slots__ = ("furniture", "headline", "link", "main", "named", "out", "parent", "path", "size", "tag")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
-        words = {tag, *re.split(r"[^a-z]+", names)} if names else {tag}
         self.tag, self.parent, self.size = tag, parent, 0
         self.path = f"{parent.path if parent else ''}/{tag}{'.' + names if names else ''}"
         self.main = tag in _MAIN or parent is not None and parent.main
         self.link = tag == "a" or parent is not None and parent.link
         self.out = tag in _PAGE_PARTS or tag == "header" and not self.main or parent is not None and parent.out
-        self.named = tag not in _PAGE | _MAIN and bool(words & _FURNITURE or not self.main and "header" in words)
+        kind = "" if tag in _PAGE else furniture_name(tag, names)
+        self.named = kind == "other" or kind == "header" and not self.main
+        self.headline = tag == "h1"
         self.furniture = False
 
 
@@ -74,7 +95,7 @@ class Node(NamedTuple):
 def text_nodes(html: str) -> list[Node]:
     """The texts of a page in their elements, without scripts, styles, comments, navigation and footers.
 
-    An element named like furniture counts as such unless it holds most of the page's text.
+    An element named like furniture counts as such unless it holds most of the page's text or a headline (h1).
     """
     stack = [Element("html", "", None)]
     elements = [*stack]
@@ -116,8 +137,9 @@ def text_nodes(html: str) -> list[Node]:
         n.element.size += len(n.text.strip())
     for e in reversed(elements[1:]):
         e.parent.size += e.size
+        e.parent.headline |= e.headline
     for e in elements[1:]:
-        e.furniture = e.parent.furniture or e.named and 2 * e.size <= elements[0].size
+        e.furniture = e.parent.furniture or e.named and not e.headline and 2 * e.size <= elements[0].size
     return nodes
 
 
@@ -193,7 +215,8 @@ def main_text(html: str | None, share: float = 0.4) -> str:
 def extracted(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with the column ``html`` replaced by the page's main text, named ``text``.
 
-    A null or empty page and one without an article have an empty text.
+    A null or empty page and one without an article have an empty text. Pages may be of any
+    length; each is held in memory by one task.
     """
     others = [c for c in pages.columns if c not in (html, text)]
 

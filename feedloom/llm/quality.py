@@ -194,14 +194,19 @@ def learned(
 ) -> AdditiveModel:
     """The model of ``label`` that at most ``sample`` labelled rows of ``rows`` (``key``, ``features``) teach.
 
-    They are chosen by a hash of their key. Rows of the held-out fold, without key
-    or with a null label teach nothing; where labels repeat, the highest counts.
+    They are chosen by a hash of their key, so that about ``sample`` labels remain of
+    more. Rows of the held-out fold, without key or with a null label teach nothing;
+    where labels repeat, the highest counts. Only the chosen rows leave the executors.
     """
-    known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
-    taught = rows.where(~_held_out(key, folds)).join(known, key).orderBy(F.xxhash64(key), "features").limit(sample)
-    taught = taught.select("features", "_label").toPandas()
+    known = labels.where(F.col(label).isin(0, 1) & ~_held_out(key, folds)).groupBy(key).agg(F.max(label).alias("_label"))
+    share = min(1.0, 0.95 * sample / max(1, known.count()))
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))
+    taught = rows.join(F.broadcast(known.limit(sample)), key).select("features", "_label").limit(sample).toPandas()
     x = np.array(taught["features"].tolist(), float).reshape(-1, len(FEATURES))
-    return AdditiveModel.fit(x, taught["_label"].to_numpy())
+    y = taught["_label"].to_numpy()
+    order = np.lexsort([*x.T, y])  # the model doesn't depend on how rows are dealt out
+    return AdditiveModel.fit(x[order], y[order])
 
 
 def good_text(model: AdditiveModel, text: Column, threshold: float = 0.3) -> Column:

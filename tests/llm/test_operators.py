@@ -336,6 +336,26 @@ def test_names_of_furniture_never_drop_the_article(page):
     assert extraction.main_text(page.format(PROSE)) == PROSE.strip()
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><p class="a"">{0}</p></article>', "{0}"),
+        ("<article><p>{0}</p><p title=it's>{0}</p><p>{0}</p></article>", "{0} {0} {0}"),
+        ("<article><p title='a > b'>{0}</p><p data-x=\"it's\">{0}</p></article>", "{0} {0}"),
+        ('<article><div class="banner"><h1>A headline</h1></div><p>{0}</p></article>', "A headline {0}"),
+        ('<article><p>{0}</p><div class="social-policy"><p>{0}</p></div></article>', "{0} {0}"),
+        ('<div class="post-header"><h1>A headline</h1></div><div class="text"><p>{0}</p><p>{0}</p></div>', "A headline {0} {0}"),
+        # made-up reader comments
+        ("<article><p>{0}</p><p>{0}</p></article><div id=disqus_thread><p>Nice, thanks.</p></div>", "{0} {0}"),
+        ("<main><p>{0}</p><p>{0}</p><div id=disqus_thread><p>Nice, thanks.</p></div></main>", "{0} {0}"),
+        ("<main><h1>A headline</h1><p>{0}</p><p>{0}</p><article class=comment><p>Nice, thanks.</p></article></main>", "A headline {0} {0}"),
+        ("<p>{0}</p><p>{0}</p><div class='cookie-banner'><p>We use cookies, as others do.</p></div>", "{0} {0}"),
+    ],
+)
+def test_untidy_markup_and_names_lose_no_article_text(page, text):
+    assert extraction.main_text(page.format(PROSE)) == text.format(PROSE.strip())
+
+
 def test_text_that_is_all_in_named_elements_stays():
     # Made-up forum posts.
     posts = [f"Post {i}, which says a few words, and ends." for i in range(5)]
@@ -385,3 +405,15 @@ def test_empty_tables(spark):
     assert packing.packed(packing.token_pieces(none, definition, 64, 1), 64).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embeddings.linked_embeddings(vectors).count() == 0
+
+
+def test_quality_learns_from_a_bounded_sample(spark):
+    r = random.Random(8)
+    texts = [" ".join(r.choices(["plain", "words", "of", "prose"], k=40)) + "." if i % 2 else "$$ 99 !! " * r.randint(5, 30) for i in range(1500)]
+    df = documents(spark, texts).repartition(12)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1500)] * 2, "doc_id long, quality int")
+    rows = quality.document_features(df.select("doc_id", "text"))
+    model = quality.learned(rows, labels, sample=200)
+    x = np.array([r.features for r in rows.orderBy("doc_id").collect()])
+    assert ((model.score(x) >= 0.3) == (np.arange(1500) % 2 == 1)).mean() > 0.98
+    assert quality.learned(rows, labels, sample=200).score(x).tolist() == model.score(x).tolist()
