@@ -122,8 +122,11 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     """Every record with ``status`` ('accepted' or 'rejected') and ``reason`` (NULL when accepted).
 
     Adds the decoded ``value`` and its parsed form ``_v`` so that later steps
-    reuse the single parse.
+    reuse the single parse. Records that are validated already stay as they are,
+    so a caller can store them once and feed every step below from them.
     """
+    if {"status", "reason", "_v"} <= set(messages.columns):
+        return messages
     with_value = messages.withColumn("value", utf8_or_null(F.col("msg_value"))).withColumns(
         {"_v": parsed_value(F.col("value")), "_t": _trimmed(F.col("value"))}
     )

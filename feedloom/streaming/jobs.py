@@ -1,15 +1,17 @@
 """Structured Streaming jobs over the post topic.
 
-* Bronze landing: records are validated and dated per record (no shuffle) and
-  written by Spark's file sink, whose commit log makes the output exactly
-  once across stops and restarts; rejects go to a quarantine sink.
+* Bronze landing: each micro-batch is read and parsed once; accepted records
+  are dated and landed, rejects go to a quarantine folder. Both are stored
+  under the batch's number, and a repeated batch replaces its own files.
 * Streaming Silver: each micro-batch keeps the first record per post id and
   drops ids the Silver table already holds, so a replayed batch appends
   nothing twice; the table itself is the de-duplication state.
 * Real-time Gold: hourly hashtag counts and sliding language windows are
   stateful aggregations bounded by a 7-day event-time watermark.  Each
   micro-batch's updated rows are written to a change log keyed by batch id,
-  and the current table is the latest row per key.
+  and the current table is the latest row per key.  Posts dated after their
+  arrival, as by a wrong clock, would move the watermark past all others; they
+  are kept apart and counted when a table is read.
 * Spike alerts are re-evaluated for the hours each micro-batch touches.
 
 Every job takes the topic location and an output root; checkpoints live
@@ -78,6 +80,10 @@ class StreamPaths:
     def language_windows(self) -> str:
         return f"{self.root}/gold/language_windows"
 
+    @property
+    def ahead(self) -> str:
+        return f"{self.root}/ahead"
+
     @property
     def alerts(self) -> str:
         return f"{self.root}/gold/spike_alerts"
@@ -118,36 +124,40 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return ingest.rejected(records).select(*ingest.RECORD_ID, "arrived_at", "reason", "value")
 
 
-def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Land accepted payloads as JSON Lines under ``date=…/hour=…`` and quarantine the rest.
+def store_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under its number; a repeated batch replaces its own files only."""
+    writer = rows.write.format(fmt).mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    if fmt == "json":
+        writer = writer.option("timestampFormat", MICROSECONDS)
+    writer.partitionBy(*partition_by).save(f"{path}/batch_id={batch_id}")
+
 
-    Two file-sink queries over the same source, each with its own checkpoint,
-    so a restart resumes both without losing or repeating a record.  Landed
-    rows are hash-partitioned by date, hour and topic partition: a backlog
+def land_batch(checked: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+    """Land the accepted ones of validated records as JSON Lines under ``date=…/hour=…`` and quarantine the rest.
+
+    Landed rows are dealt out by date, hour and topic partition: a backlog
     spreads over its hours, while live traffic, which shares one hour, still
     spreads over the topic partitions instead of falling into one task, and
     each folder gets at most one file per topic partition per micro-batch.
     """
-    writers = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    landed = (
-        landed_records(records)
-        .repartition(writers, "date", "hour", "kafka_partition")
-        .writeStream.format("json")
-        .outputMode("append")
-        .partitionBy("date", "hour")
-        .option("path", paths.bronze)
-        .option("timestampFormat", MICROSECONDS)
-        .option("checkpointLocation", paths.checkpoint("bronze"))
-    )
-    rejects = (
-        quarantined_records(records)
-        .writeStream.format("json")
-        .outputMode("append")
-        .option("path", paths.quarantine)
-        .option("timestampFormat", MICROSECONDS)
-        .option("checkpointLocation", paths.checkpoint("quarantine"))
-    )
-    return _run(landed, available_now), _run(rejects, available_now)
+    writers = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    landed = landed_records(checked).repartition(writers, "date", "hour", "kafka_partition")
+    store_batch(landed, paths.bronze, batch_id, "json", ("date", "hour"))
+    store_batch(quarantined_records(checked), paths.quarantine, batch_id, "json")
+
+
+def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Land the topic in Bronze and set rejected records aside, reading and parsing each record once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = ingest.validate_messages(batch).persist()
+        try:
+            land_batch(checked, paths, batch_id)
+        finally:
+            checked.unpersist()
+
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint("bronze"))
+    return _run(writer, available_now)
 
 
 def read_bronze_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -252,27 +262,42 @@ def streaming_silver_dedup(spark: SparkSession, data_dir: str, root: str | None
 # --- Real-time Gold ------------------------------------------------------------------------
 
 
+#: Posts whose clock can't be right.
+AHEAD = "created_at > ingested_at"
+
+AHEAD_SCHEMA = "created_at timestamp, hashtags array<string>, language string"
+
+
 def silver_post_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The streaming Silver table read as a stream of new posts."""
-    return spark.readStream.schema(STREAM_SILVER_SCHEMA).parquet(paths.silver)
+    """The streaming Silver table read as a stream of new posts, without those dated after their arrival."""
+    return spark.readStream.schema(STREAM_SILVER_SCHEMA).parquet(paths.silver).where(f"NOT ({AHEAD})")
+
+
+def start_ahead_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True):
+    """Keep the posts dated after their arrival apart, with what the real-time tables count."""
+    posts = spark.readStream.schema(STREAM_SILVER_SCHEMA).parquet(paths.silver).where(AHEAD)
+    writer = posts.select("created_at", "hashtags", "language").writeStream.format("parquet").option("path", paths.ahead)
+    return _run(writer.option("checkpointLocation", paths.checkpoint("ahead")), available_now)
+
 
+def ahead_posts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.schema(AHEAD_SCHEMA).parquet(paths.ahead)
 
-def hashtag_counts_stream(posts: DataFrame) -> DataFrame:
-    """Occurrences per event hour and hashtag, with state bounded by the watermark."""
+
+def hashtag_counts(posts: DataFrame) -> DataFrame:
+    """Occurrences per event hour and hashtag."""
     return (
-        posts.withWatermark("created_at", WATERMARK)
-        .select(F.window("created_at", "1 hour").alias("w"), F.explode("hashtags").alias("hashtag"))
+        posts.select(F.window("created_at", "1 hour").alias("w"), F.explode("hashtags").alias("hashtag"))
         .groupBy("w", "hashtag")
         .agg(F.count(F.lit(1)).alias("tweet_count"))
         .select(F.col("w.start").alias("hour"), "hashtag", "tweet_count")
     )
 
 
-def language_windows_stream(posts: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Posts per language in sliding event-time windows, with state bounded by the watermark."""
+def language_windows(posts: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Posts per language in sliding event-time windows."""
     return (
-        posts.withWatermark("created_at", WATERMARK)
-        .groupBy(F.window("created_at", length, slide).alias("w"), "language")
+        posts.groupBy(F.window("created_at", length, slide).alias("w"), "language")
         .agg(F.count(F.lit(1)).alias("tweet_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "language", "tweet_count")
     )
@@ -287,10 +312,9 @@ def write_changes(path: str, on_batch=None):
     """
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        folder = f"{path}/batch_id={batch_id}"
-        updates.write.mode("overwrite").parquet(folder)
+        store_batch(updates, path, batch_id)
         if on_batch is not None:
-            on_batch(updates.sparkSession.read.schema(updates.schema).parquet(folder), batch_id)
+            on_batch(updates.sparkSession.read.schema(updates.schema).parquet(f"{path}/batch_id={batch_id}"), batch_id)
 
     return handle
 
@@ -319,18 +343,37 @@ def read_changes(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return latest_rows(spark.read.parquet(path), key)
 
 
+def with_ahead(counts: DataFrame, ahead: DataFrame, key: list[str]) -> DataFrame:
+    """Real-time counts with those of the posts that were kept apart added."""
+    return counts.unionByName(ahead).groupBy(*key).agg(F.sum("tweet_count").alias("tweet_count")).select(*counts.columns)
+
+
+def read_hashtag_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current hourly hashtag counts."""
+    key = ["hour", "hashtag"]
+    return with_ahead(read_changes(spark, paths.hashtag_counts, key), hashtag_counts(ahead_posts(spark, paths)), key)
+
+
+def read_language_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current sliding-window language counts."""
+    key = ["window_start", "window_end", "language"]
+    return with_ahead(read_changes(spark, paths.language_windows, key), language_windows(ahead_posts(spark, paths)), key)
+
+
 def run_post_pipeline(spark: SparkSession, data_dir: str, paths: StreamPaths) -> None:
     """Topic to streaming Silver, then Silver to the real-time Gold tables and alerts."""
     start_silver_stream(topic_records(spark, data_dir), paths)
+    start_ahead_stream(spark, paths)
     start_change_log(spark, paths.alerts, EVALUATION_SCHEMA)
+    posts = silver_post_stream(spark, paths).withWatermark("created_at", WATERMARK)
     start_aggregate_stream(
-        hashtag_counts_stream(silver_post_stream(spark, paths)),
+        hashtag_counts(posts),
         paths.hashtag_counts,
         paths.checkpoint("hashtag_counts"),
         on_batch=alert_updater(paths),
     )
     start_aggregate_stream(
-        language_windows_stream(silver_post_stream(spark, paths)),
+        language_windows(posts),
         paths.language_windows,
         paths.checkpoint("language_windows"),
     )
@@ -341,7 +384,7 @@ def streaming_hashtag_counts_hourly(spark: SparkSession, data_dir: str, root: st
     configure(spark)
     paths = StreamPaths(root or work_dir(spark, "stream"))
     run_post_pipeline(spark, data_dir, paths)
-    return read_changes(spark, paths.hashtag_counts, ["hour", "hashtag"])
+    return read_hashtag_counts(spark, paths)
 
 
 def streaming_language_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -349,7 +392,7 @@ def streaming_language_windows(spark: SparkSession, data_dir: str, root: str | N
     configure(spark)
     paths = StreamPaths(root or work_dir(spark, "stream"))
     run_post_pipeline(spark, data_dir, paths)
-    return read_changes(spark, paths.language_windows, ["window_start", "language"])
+    return read_language_windows(spark, paths)
 
 
 # --- Spike alerts ---------------------------------------------------------------------------
@@ -385,6 +428,15 @@ def full_history(levels: DataFrame, posts: DataFrame) -> DataFrame:
     return spikes.select("hour", "hashtag", "tweet_count", "baseline")
 
 
+def touched_levels(counts: DataFrame, updates: DataFrame, min_count: int = 20, factor: float = 3.0) -> DataFrame:
+    """:func:`spike_levels` of the hours and hashtags in ``updates`` and of the day after each."""
+    hours = F.expr(f"sequence(hour, hour + INTERVAL {LOOKBACK_HOURS} HOURS, INTERVAL 1 HOUR)")
+    touched = updates.select(F.col("hashtag").alias("_tag"), F.explode(hours).alias("_hour")).distinct()
+    same_tag = F.col("hashtag").eqNullSafe(F.col("_tag"))
+    tags = counts.join(updates.select(F.col("hashtag").alias("_tag")).distinct(), same_tag, "left_semi")
+    return spike_levels(tags, min_count, factor).join(touched, same_tag & (F.col("hour") == F.col("_hour")), "left_semi")
+
+
 def alert_updater(paths: StreamPaths, min_count: int = 20, factor: float = 3.0):
     """After each hashtag-count batch, evaluate the hours it touches and the day after them.
 
@@ -402,21 +454,21 @@ def alert_updater(paths: StreamPaths, min_count: int = 20, factor: float = 3.0):
         day = LOOKBACK_HOURS * 3600
         near = F.col("hour").between(F.timestamp_seconds(F.lit(low - day)), F.timestamp_seconds(F.lit(high + day)))
         counts = latest_rows(spark.read.parquet(paths.hashtag_counts).where(near), ["hour", "hashtag"])
-        hours = F.expr(f"sequence(hour, hour + INTERVAL {LOOKBACK_HOURS} HOURS, INTERVAL 1 HOUR)")
-        touched = updates.select(F.col("hashtag").alias("_tag"), F.explode(hours).alias("_hour")).distinct()
-        same_tag = F.col("hashtag").eqNullSafe(F.col("_tag"))
-        tags = counts.join(updates.select(F.col("hashtag").alias("_tag")).distinct(), same_tag, "left_semi")
-        levels = spike_levels(tags, min_count, factor)
-        levels.join(touched, same_tag & (F.col("hour") == F.col("_hour")), "left_semi").write.mode("overwrite").parquet(
-            f"{paths.alerts}/batch_id={batch_id}"
-        )
+        store_batch(touched_levels(counts, updates, min_count, factor), paths.alerts, batch_id)
 
     return on_batch
 
 
-def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current alerts of the real-time pipeline."""
-    return full_history(read_changes(spark, paths.alerts, ["hour", "hashtag"]), read_stream_silver(spark, paths))
+def read_alerts(spark: SparkSession, paths: StreamPaths, min_count: int = 20, factor: float = 3.0) -> DataFrame:
+    """The current alerts of the real-time pipeline.
+
+    Hours that posts dated after their arrival count in are evaluated here.
+    """
+    levels = read_changes(spark, paths.alerts, ["hour", "hashtag"])
+    ahead = touched_levels(read_hashtag_counts(spark, paths), hashtag_counts(ahead_posts(spark, paths)), min_count, factor)
+    same = (levels["hour"] == ahead["hour"]) & levels["hashtag"].eqNullSafe(ahead["hashtag"])
+    levels = levels.join(ahead, same, "left_anti").unionByName(ahead)
+    return full_history(levels, read_stream_silver(spark, paths))
 
 
 def streaming_spike_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

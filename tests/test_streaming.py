@@ -77,7 +77,7 @@ def test_streaming_silver_rerun_appends_nothing(spark, data_dir, pipeline):
 
 
 def test_hashtag_counts_equal_batch(spark, data_dir, pipeline):
-    got = jobs.read_changes(spark, pipeline.hashtag_counts, ["hour", "hashtag"])
+    got = jobs.read_hashtag_counts(spark, pipeline)
     posts = _batch_stream_posts(spark, data_dir)
     want = (
         posts.select(F.date_trunc("hour", "created_at").alias("hour"), F.explode("hashtags").alias("hashtag"))
@@ -89,7 +89,7 @@ def test_hashtag_counts_equal_batch(spark, data_dir, pipeline):
 
 
 def test_language_windows_equal_batch(spark, data_dir, pipeline):
-    got = jobs.read_changes(spark, pipeline.language_windows, ["window_start", "language"])
+    got = jobs.read_language_windows(spark, pipeline)
     posts = _batch_stream_posts(spark, data_dir)
     want = (
         posts.groupBy(F.window("created_at", "10 minutes", "5 minutes").alias("w"), "language")
@@ -102,7 +102,7 @@ def test_language_windows_equal_batch(spark, data_dir, pipeline):
 
 
 def _alerts_at_once(spark, paths):
-    counts = jobs.read_changes(spark, paths.hashtag_counts, ["hour", "hashtag"])
+    counts = jobs.read_hashtag_counts(spark, paths)
     return jobs.full_history(jobs.spike_levels(counts), jobs.read_stream_silver(spark, paths))
 
 
@@ -121,8 +121,21 @@ def test_spike_rule_on_built_counts(spark):
     assert [(r.hour, r.hashtag, r.tweet_count, r.baseline) for r in got] == [(h0 + dt.timedelta(hours=30), "#a", 25, 1.0)]
 
 
+def arrive(spark, folder, posts, offset, arrived=dt.datetime(2026, 12, 4)):
+    """Append made-up posts (creation time, tag) to the topic in ``folder``; returns the next offset."""
+    schema = tables.tweet_messages(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").schema
+    records = []
+    for i, (created, tag) in enumerate(posts, offset):
+        post = {"tweet_id": f"post-{i}", "text": "made up", "created_at": created, "hashtags": [tag], "user": {"user_id": f"u{i % 7}"}}
+        record = {"msg_key": post["tweet_id"].encode(), "msg_value": json.dumps(post).encode(), "topic": "posts",
+                  "kafka_partition": 0, "msg_offset": i, "arrived_at": arrived + dt.timedelta(seconds=i % 60)}
+        records.append(tuple(record[c] for c in schema.fieldNames()))
+    spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(f"{folder}/tweet_messages.parquet")
+    return offset + len(posts)
+
+
 def test_late_posts_change_alerts_over_several_runs(spark, tmp_path):
-    """Posts made up for the test arrive in three parts; a late one makes an earlier spike an alert."""
+    """Posts arrive in three parts; a late one makes an earlier spike an alert."""
     spike, second = "2026-12-02T12:05:00", "2026-12-03T01:30:00"
     parts = [
         [("2026-12-02T00:10:00", "#other")] + [(spike, "#a")] * 25,
@@ -130,17 +143,9 @@ def test_late_posts_change_alerts_over_several_runs(spark, tmp_path):
         [(spike, "#a")] * 2 + [(second, "#b")] * 30,
     ]
     expected = [[], [("#a", 25)], [("#a", 27), ("#b", 30)]]
-    schema = tables.tweet_messages(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").schema
     paths, offset = jobs.StreamPaths(work_dir(spark, "late-test")), 0
     for part, want in zip(parts, expected, strict=True):
-        records = []
-        for created, tag in part:
-            post = {"tweet_id": f"post-{offset}", "text": "made up", "created_at": created, "hashtags": [tag]}
-            record = {"msg_key": post["tweet_id"].encode(), "msg_value": json.dumps(post).encode(), "topic": "posts",
-                      "kafka_partition": 0, "msg_offset": offset, "arrived_at": dt.datetime(2026, 12, 4, 0, 0, offset % 60)}
-            records.append(tuple(record[c] for c in schema.fieldNames()))
-            offset += 1
-        spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/tweet_messages.parquet")
+        offset = arrive(spark, tmp_path, part, offset)
         jobs.run_post_pipeline(spark, str(tmp_path), paths)
         got = jobs.read_alerts(spark, paths)
         assert _rows(got, ["hashtag", "tweet_count"]) == want
@@ -148,6 +153,28 @@ def test_late_posts_change_alerts_over_several_runs(spark, tmp_path):
         assert _rows(got, cols) == _rows(_alerts_at_once(spark, paths), cols)
 
 
+def test_one_wrong_clock_silences_no_later_post(spark, tmp_path):
+    """A post dated a year ahead arrives first; every table still counts all later ones, the wrong one included."""
+    parts = [
+        [("2027-12-02T12:05:00", "#a"), ("2026-12-01T03:00:00", "#a")],
+        [("2026-12-02T12:05:00", "#a")] * 3,
+        [("2026-12-02T12:20:00", "#a")] * 20 + [("2027-12-02T12:15:00", "#a")] * 24,
+    ]
+    paths, offset = jobs.StreamPaths(work_dir(spark, "clock-test")), 0
+    for part in parts:
+        offset = arrive(spark, tmp_path, part, offset)
+        jobs.run_post_pipeline(spark, str(tmp_path), paths)
+    posts = jobs.read_stream_silver(spark, paths)
+    assert posts.count() == offset
+    for got, want in [
+        (jobs.read_hashtag_counts(spark, paths), jobs.hashtag_counts(posts)),
+        (jobs.read_language_windows(spark, paths), jobs.language_windows(posts)),
+        (jobs.read_alerts(spark, paths), _alerts_at_once(spark, paths)),
+    ]:
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert _rows(jobs.read_alerts(spark, paths), ["tweet_count"]) == [(23,), (25,)]
+
+
 def test_topic_folder_lands_like_one_file(spark, small_dir, tmp_path):
     topic = spark.read.parquet(f"{small_dir}/tweet_messages.parquet")
     topic.repartition(4).write.parquet(f"{tmp_path}/tweet_messages.parquet")
