@@ -33,6 +33,18 @@ def _with_engagement(posts: DataFrame) -> DataFrame:
     return posts.withColumn("total_engagement", _engagement())
 
 
+def _length(posts: DataFrame) -> Column:
+    return F.col("text_length") if "text_length" in posts.columns else text_length(F.col("text"))
+
+
+def rollup_columns(posts: DataFrame, *keep: str) -> DataFrame:
+    """Only what the stored Gold tables are built from, and ``keep``; a text is reduced to its length."""
+    return _with_engagement(posts).select(
+        *keep, "created_at", "user_id", "username", "followers_count", "hashtags", "region", "language",
+        _length(posts).alias("text_length"), "sentiment_score", "engagement_score", "total_engagement",
+    )
+
+
 def hashtag_occurrences(posts: DataFrame) -> DataFrame:
     """One row per hashtag occurrence with its hour, author, sentiment and post engagement."""
     return _with_engagement(posts).select(
@@ -78,7 +90,7 @@ def language_stats_hourly(posts: DataFrame) -> DataFrame:
     """Posts, mean text length, mean sentiment and mean engagement score per hour and language."""
     return posts.groupBy(hour_bucket().alias("hour"), "language").agg(
         F.count(F.lit(1)).alias("tweet_count"),
-        F.avg(text_length(F.col("text"))).alias("avg_tweet_length"),
+        F.avg(_length(posts)).alias("avg_tweet_length"),
         F.avg("sentiment_score").alias("avg_sentiment"),
         F.avg("engagement_score").alias("avg_engagement"),
     )
@@ -128,7 +140,7 @@ def tweet_metrics_by_language(posts: DataFrame) -> DataFrame:
     """The hourly language metrics plus distinct authors."""
     return posts.groupBy(hour_bucket().alias("hour"), "language").agg(
         F.count(F.lit(1)).alias("tweet_count"),
-        F.avg(text_length(F.col("text"))).alias("avg_tweet_length"),
+        F.avg(_length(posts)).alias("avg_tweet_length"),
         F.avg("sentiment_score").alias("avg_sentiment"),
         F.avg("engagement_score").alias("avg_engagement"),
         F.count_distinct("user_id").alias("unique_users"),

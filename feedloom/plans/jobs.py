@@ -46,7 +46,7 @@ def refresh_gold(posts: DataFrame, gold_root: str, fmt: str = "parquet") -> dict
     whole and partitioned by its hour or day column; row counts are observed
     during the write, with no second pass.
     """
-    cached = posts.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = gold.rollup_columns(posts).persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
 
     def write(name: str) -> GoldWrite:

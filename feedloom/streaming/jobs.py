@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ class StreamPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def _run(writer, available_now: bool = True, timeout_s: float | None = None):
+def run_stream(writer, available_now: bool = True, timeout_s: float | None = None):
     """Start a stream; with ``available_now`` process what is there and stop."""
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -157,7 +157,7 @@ def start_bronze_ingest(records: DataFrame, paths: StreamPaths, available_now: b
             checked.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint("bronze"))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_bronze_landing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -196,7 +196,7 @@ def topic_source(spark: SparkSession, data_dir: str, root: str | None = None) ->
     records = topic_records(spark, data_dir).withColumnsRenamed(broker)
     records = records.select("key", "value", "topic", "partition", "offset", "timestamp")
     copy = records.writeStream.format("parquet").option("path", f"{root}/records").option("checkpointLocation", f"{root}/_checkpoint")
-    _run(copy)
+    run_stream(copy)
     return spark.read.schema(records.schema).parquet(f"{root}/records")
 
 
@@ -213,16 +213,17 @@ def stream_post_rows(records: DataFrame) -> DataFrame:
     return cleaning.require_fields(ingest.bronze_table(records))
 
 
+def stream_order() -> list[Column]:
+    """Records in the order in which they arrived."""
+    return [F.col("ingested_at").asc_nulls_last(), F.col("kafka_partition").asc(), F.col("msg_offset").asc()]
+
+
 def append_new_posts(silver_path: str):
     """A foreachBatch function: first record per id in the batch, minus ids already in Silver, appended."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = cleaning.keep_first(
-            batch,
-            ["tweet_id"],
-            [F.col("ingested_at").asc_nulls_last(), F.col("kafka_partition").asc(), F.col("msg_offset").asc()],
-        )
+        first = cleaning.keep_first(batch, ["tweet_id"], stream_order())
         held = spark.read.schema(STREAM_SILVER_SCHEMA).parquet(silver_path).select("tweet_id")
         fresh = first.join(held, "tweet_id", "left_anti")
         out = fresh.withColumns(
@@ -244,7 +245,7 @@ def start_silver_stream(records: DataFrame, paths: StreamPaths, available_now: b
         .writeStream.foreachBatch(append_new_posts(paths.silver))
         .option("checkpointLocation", paths.checkpoint("silver"))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_stream_silver(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -277,7 +278,7 @@ def start_ahead_stream(spark: SparkSession, paths: StreamPaths, available_now: b
     """Keep the posts dated after their arrival apart, with what the real-time tables count."""
     posts = spark.readStream.schema(STREAM_SILVER_SCHEMA).parquet(paths.silver).where(AHEAD)
     writer = posts.select("created_at", "hashtags", "language").writeStream.format("parquet").option("path", paths.ahead)
-    return _run(writer.option("checkpointLocation", paths.checkpoint("ahead")), available_now)
+    return run_stream(writer.option("checkpointLocation", paths.checkpoint("ahead")), available_now)
 
 
 def ahead_posts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -319,9 +320,12 @@ def write_changes(path: str, on_batch=None):
     return handle
 
 
-def start_change_log(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty change log unless there is one, so that it can be read before the first change."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+def start_change_log(spark: SparkSession, path: str, schema, partition: str = "") -> None:
+    """Create an empty change log unless there is one, so that it can be read before the first change.
+
+    ``partition`` names a folder below the batch, for logs that are partitioned further.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1/{partition}")
 
 
 def latest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
@@ -336,7 +340,7 @@ def start_aggregate_stream(aggregated: DataFrame, path: str, checkpoint: str, on
         .foreachBatch(write_changes(path, on_batch))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_changes(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
