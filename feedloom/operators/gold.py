@@ -252,3 +252,12 @@ GOLD_TABLES = {
     "tweet_metrics_by_language": (tweet_metrics_by_language, "hour"),
     "hourly_activity_summary": (hourly_activity_summary, "hour"),
 }
+
+# What tells the rows of each stored Gold table apart.
+GOLD_KEYS = {
+    "popular_hashtags_by_hour": ["hour", "hashtag"],
+    "active_users_by_day": ["day", "user_id", "username"],
+    "tweet_volume_by_region": ["hour", "region", "language"],
+    "tweet_metrics_by_language": ["hour", "language"],
+    "hourly_activity_summary": ["hour"],
+}

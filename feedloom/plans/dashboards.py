@@ -18,7 +18,7 @@ from feedloom.functions.clock import AsOf
 from feedloom.operators import cleaning, gold, reports
 from feedloom.plans import jobs
 from feedloom.session import configure, work_dir
-from feedloom.sources import stores, tables
+from feedloom.sources import gold_versions, stores, tables
 
 MEASURES = (
     "tweet_count", "usage_count", "count", "avg_engagement", "total_mentions", "total_tweets", "overall_sentiment",
@@ -27,8 +27,8 @@ MEASURES = (
 
 
 def read_gold_table(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
-    """A stored Gold table; the bucket folders give the hour or day column."""
-    return spark.read.parquet(f"{gold_root.rstrip('/')}/{name}")
+    """A published Gold table; the bucket folders give the hour or day column."""
+    return spark.read.parquet(f"{gold_versions.published_folder(spark, gold_root)}/{name}")
 
 
 def stored_dashboards(

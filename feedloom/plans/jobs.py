@@ -8,6 +8,7 @@ output and return a DataFrame that reads back what was written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -21,7 +22,7 @@ from feedloom.operators import cleaning, gold, ingest
 from feedloom.schemas import SILVER_STORED_COLUMNS, SILVER_STORED_SCHEMA
 from feedloom.session import configure, work_dir
 from feedloom.sources import bronze as bronze_src
-from feedloom.sources import stores, tables, topic
+from feedloom.sources import gold_versions, stores, tables, topic
 
 # --- Gold -------------------------------------------------------------------------------
 
@@ -38,14 +39,20 @@ class GoldWrite:
         return stores.read_gold(spark, self.path, self.schema, fmt)
 
 
-def refresh_gold(posts: DataFrame, gold_root: str, fmt: str = "parquet") -> dict[str, GoldWrite]:
-    """Rebuild every stored Gold table from Silver ``posts``.
+def refresh_gold(
+    posts: DataFrame, gold_root: str, fmt: str = "parquet", on_table: Callable[[str], None] | None = None
+) -> dict[str, GoldWrite]:
+    """Rebuild every stored Gold table from Silver ``posts`` and publish them together.
 
-    The posts projection is persisted once and feeds all five rollups, so
-    Silver is scanned and de-duplicated a single time.  Each table is replaced
-    whole and partitioned by its hour or day column; row counts are observed
-    during the write, with no second pass.
+    The columns that Gold needs are persisted once and feed all five rollups, so
+    Silver is scanned and de-duplicated a single time.  The tables are written
+    apart from the published ones, partitioned by their hour or day column, and
+    readers see them once all are complete and no table has two rows with one key
+    (see :mod:`feedloom.sources.gold_versions`).  ``on_table`` is told the name of
+    each table when it is written.
     """
+    spark = posts.sparkSession
+    version = gold_versions.latest_version(spark, gold_root) + 1
     cached = gold.rollup_columns(posts).persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
 
@@ -53,30 +60,51 @@ def refresh_gold(posts: DataFrame, gold_root: str, fmt: str = "parquet") -> dict
         build, bucket = gold.GOLD_TABLES[name]
         obs = Observation(name)
         table = build(cached)
-        path = f"{gold_root.rstrip('/')}/{name}"
+        path = f"{gold_versions.version_folder(gold_root, version)}/{name}"
         stores.overwrite_gold(table.observe(obs, F.count(F.lit(1)).alias("rows")), path, bucket, fmt)
-        return GoldWrite(path, table.schema, int(obs.get.get("rows", 0)))
+        written = GoldWrite(path, table.schema, int(obs.get.get("rows", 0)))
+        gold_versions.check_keys(written.read(spark, fmt), name, gold.GOLD_KEYS[name])
+        if on_table is not None:
+            on_table(name)
+        return written
 
     try:
-        return {name: write(name) for name in gold.GOLD_TABLES}
+        tables_written = {name: write(name) for name in gold.GOLD_TABLES}
     finally:
         cached.unpersist()
+    gold_versions.publish(spark, gold_root, version)
+    return tables_written
+
+
+def touched_posts(silver: DataFrame, batch: DataFrame) -> DataFrame:
+    """The posts of the UTC days that ``batch`` has posts of, one row each, with what Gold needs.
+
+    The span of the batch is a filter on the scan of Silver, and copies, which agree
+    in their creation time, are removed only among the posts that are left.
+    """
+    day = F.date_trunc("day", "created_at")
+    first, last = batch.agg(F.min(day).cast("string"), F.max(day + F.expr("INTERVAL 1 DAY")).cast("string")).first()
+    near = F.col("created_at").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))
+    days = batch.select(day.alias("_day")).distinct()
+    return gold.rollup_columns(cleaning.silver_posts(silver.where(near).join(days, day == F.col("_day"), "left_semi")))
 
 
-def refresh_touched_gold(posts: DataFrame, batch: DataFrame, gold_root: str) -> DataFrame:
+def refresh_touched_gold(silver: DataFrame, batch: DataFrame, gold_root: str) -> DataFrame:
     """Rebuild only the stored Gold hours and days that the created posts of ``batch`` fall in.
 
-    ``posts`` is Silver including the batch. One row per Gold table and touched
+    ``silver`` includes the batch and may hold copies. One row per Gold table and touched
     bucket: its rows before and after, and the posts or mentions it counts now.
     Other buckets keep their files; an empty batch changes nothing.
     """
-    spark = posts.sparkSession
+    spark = silver.sparkSession
+    folder = gold_versions.published_folder(spark, gold_root)
+    posts = touched_posts(silver, batch).persist(StorageLevel.MEMORY_AND_DISK)
     reports = []
     for name, (build, bucket) in gold.GOLD_TABLES.items():
         unit = "day" if name == "active_users_by_day" else "hour"
         touched = batch.select(F.date_trunc(unit, "created_at").alias("bucket")).distinct()
         table = build(posts.join(touched, F.date_trunc(unit, posts["created_at"]) == touched["bucket"], "left_semi"))
-        path = f"{gold_root.rstrip('/')}/{name}"
+        path = f"{folder}/{name}"
         stored = stores.read_gold(spark, path, table.schema).withColumn("bucket", F.col(bucket).cast("timestamp"))
         # counted before the partitions change
         before = stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows_before")).checkpoint()
@@ -87,6 +115,7 @@ def refresh_touched_gold(posts: DataFrame, batch: DataFrame, gold_root: str) ->
         after = stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows_after"), F.sum(measure).alias("count_after"))
         counts = touched.join(before, "bucket", "left").join(after, "bucket", "left")
         reports.append(counts.na.fill(0).select(F.lit(name).alias("table_name"), "bucket", "rows_before", "rows_after", "count_after"))
+    posts.unpersist()
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import cleaning, gold
 from feedloom.plans import jobs, queries
 from feedloom.schemas import SILVER_STORED_COLUMNS, SILVER_STORED_SCHEMA
 from feedloom.session import work_dir
-from feedloom.sources import stores, tables
+from feedloom.sources import gold_versions, stores, tables
 
 AS_OF = "2026-12-29 12:30:00"
 
@@ -79,6 +80,36 @@ def test_gold_refresh_writes_each_query(spark, small_dir):
     assert {n: w.rows for n, w in again.items()} == {n: w.rows for n, w in written.items()}
 
 
+def test_a_failed_rebuild_leaves_the_published_gold(spark, small_dir, tmp_path):
+    from feedloom.plans.dashboards import read_gold_table
+
+    posts, root = cleaning.silver_posts(tables.silver_tweets(spark, small_dir)), f"{tmp_path}/gold"
+    with pytest.raises(FileNotFoundError):
+        gold_versions.published_folder(spark, root)
+    early = posts.where("created_at < '2026-12-01'")
+    jobs.refresh_gold(early, root)
+    before = {name: sorted(map(str, read_gold_table(spark, root, name).collect())) for name in gold.GOLD_TABLES}
+
+    def stop(name):
+        if name == "active_users_by_day":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.refresh_gold(posts, root, on_table=stop)
+    assert {name: sorted(map(str, read_gold_table(spark, root, name).collect())) for name in gold.GOLD_TABLES} == before
+    jobs.refresh_gold(posts, root)
+    assert read_gold_table(spark, root, "hourly_activity_summary").count() == gold.hourly_activity_summary(posts).count()
+    twice = spark.createDataFrame([(1, 2), (1, 2)], "hour int, tag int")
+    with pytest.raises(ValueError, match="several rows"):
+        gold_versions.check_keys(twice, "counts", ["hour", "tag"])
+
+
+def test_touched_days_filter_the_scan(spark, small_dir):
+    silver = tables.silver_tweets(spark, small_dir)
+    plan = jobs.touched_posts(silver, silver.limit(5))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
+
+
 def test_daily_batch_rerun_appends_nothing(spark, small_dir):
     path = _staged_silver(spark, small_dir)
     gold_root = work_dir(spark, "gold-daily")
@@ -189,7 +220,7 @@ def test_touched_gold_equals_full_rebuild(spark, small_dir, tmp_path):
     for name, (build, _) in gold.GOLD_TABLES.items():
         want = build(posts)
         whole = [c for c, kind in want.dtypes if kind != "double"]  # means may differ in the last digit
-        got = stores.read_gold(spark, f"{root}/{name}", want.schema)
+        got = stores.read_gold(spark, f"{gold_versions.published_folder(spark, root)}/{name}", want.schema)
         assert got.count() == want.count()
         assert want.select(*whole).exceptAll(got.select(*whole)).count() == 0
 
