@@ -1,6 +1,6 @@
-"""Learned jobs over Silver posts: a text sentiment classifier, an hourly volume forecast and topic clusters.
+"""Learned jobs over Silver posts: text sentiment, hourly volume, engagement and topic clusters.
 
-All three are Spark ML pipelines or DataFrame plans: features are built by
+All are Spark ML pipelines or DataFrame plans: features are built by
 Spark transformers, models are fitted by distributed estimators, and scoring
 is a ``transform`` that runs next to the data.
 """
@@ -21,11 +21,14 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     SQLTransformer,
     StringIndexer,
+    VectorAssembler,
 )
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.derived import sentiment_category
+from feedloom.functions.clock import as_of_column
+from feedloom.functions.derived import sentiment_category, total_engagement
 
 # --- Sentiment from text ------------------------------------------------------------------
 
@@ -94,14 +97,14 @@ def hour_spine(spark, start, end) -> DataFrame:
     first, last = _ts(start), _ts(end) - dt.timedelta(hours=1)
     return spark.range(1).select(
         F.explode(
-            F.sequence(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))
+            F.sequence(as_of_column(first), as_of_column(last), F.expr("INTERVAL 1 HOUR"))
         ).alias("hour")
     )
 
 
 def hourly_counts(posts: DataFrame, start, end) -> DataFrame:
     """Posts per UTC hour in [start, end), with hours without posts counted as 0."""
-    window = (F.col("created_at") >= F.lit(_ts(start))) & (F.col("created_at") < F.lit(_ts(end)))
+    window = (F.col("created_at") >= as_of_column(_ts(start))) & (F.col("created_at") < as_of_column(_ts(end)))
     counts = posts.where(window).groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -129,15 +132,15 @@ def forecast_hourly(
     the level is the ratio of the last week's volume to the profile's.
     """
     end = _ts(cutoff)
-    before = posts.where(F.col("created_at") < F.lit(end))
-    weeks = before.agg(F.ceil((F.datediff(F.lit(end), F.min("created_at")) + 1) / 7)).first()[0] or 1
+    before = posts.where(F.col("created_at") < as_of_column(end))
+    weeks = before.agg(F.ceil((F.datediff(as_of_column(end), F.min("created_at")) + 1) / 7)).first()[0] or 1
     start = end - dt.timedelta(weeks=int(weeks))
     history = hourly_counts(posts, start, end).withColumns(
         {
             "how": _hour_of_week(),
             "hod": F.hour("hour"),
-            "last_week": F.col("hour") >= F.lit(end - dt.timedelta(weeks=1)),
-            "w": F.pow(F.lit(fading), F.floor((F.unix_timestamp(F.lit(end)) - F.unix_timestamp("hour") - 1) / (7 * 86400))),
+            "last_week": F.col("hour") >= as_of_column(end - dt.timedelta(weeks=1)),
+            "w": F.pow(F.lit(fading), F.floor((F.unix_timestamp(as_of_column(end)) - F.unix_timestamp("hour") - 1) / (7 * 86400))),
         }
     )
     history = history.persist()  # one row per hour
@@ -158,6 +161,63 @@ def forecast_hourly(
     )
 
 
+# --- Engagement ------------------------------------------------------------------------------
+
+
+def known_when_published(posts: DataFrame) -> DataFrame:
+    """What is known about a post and its author at the moment of publishing, as numbers, beside its engagement."""
+    size = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("double")
+    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    return posts.select(
+        "tweet_id",
+        "created_at",
+        total_engagement(*(F.col(f"{c}_count") for c in ("retweet", "like", "reply", "quote"))).alias("total_engagement"),
+        F.coalesce("tweet_type", F.lit("unknown")).alias("tweet_type"),
+        F.coalesce(F.lower(F.trim("language")), F.lit("unknown")).alias("language"),
+        F.log1p(F.greatest(number("followers_count"), F.lit(0.0))).alias("followers"),
+        F.log1p(F.greatest(number("following_count"), F.lit(0.0))).alias("following"),
+        number("verified").alias("verified"),
+        number("has_media").alias("has_media"),
+        number("has_url").alias("has_url"),
+        number("sentiment_score").alias("sentiment"),
+        F.length("text").cast("double").alias("characters"),
+        size("hashtags").alias("tags"),
+        size("mentions").alias("names"),
+        F.hour("created_at").cast("double").alias("hour"),
+        F.dayofweek("created_at").cast("double").alias("weekday"),
+    )
+
+
+def engagement_pipeline(trees: int = 30, seed: int = 7) -> Pipeline:
+    """Boosted trees that predict the logarithm of a post's engagement."""
+    kinds = ["tweet_type", "language"]
+    numbers = ["followers", "following", "verified", "has_media", "has_url", "sentiment", "characters", "tags", "names", "hour", "weekday"]
+    codes = [f"{c}_code" for c in kinds]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=kinds, outputCols=codes, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*codes, *numbers], outputCol="features"),
+            GBTRegressor(
+                labelCol="log_engagement", maxIter=trees, maxDepth=3, maxBins=256, minInstancesPerNode=40, subsamplingRate=0.7, seed=seed
+            ),
+        ]
+    )
+
+
+def predict_engagement(posts: DataFrame, train_before: str) -> DataFrame:
+    """Learn from posts created before ``train_before`` and predict the engagement of the later ones.
+
+    Returns ``tweet_id``, ``created_at``, ``predicted_engagement`` and the actual ``total_engagement``.
+    """
+    known = known_when_published(posts).withColumn("log_engagement", F.log1p(F.greatest("total_engagement", F.lit(0)).cast("double")))
+    known = known.persist()
+    before = F.col("created_at") < as_of_column(train_before)
+    model = engagement_pipeline().fit(known.where(before & F.col("total_engagement").isNotNull()))
+    known.unpersist()
+    predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_engagement")
+    return model.transform(known.where(~before)).select("tweet_id", "created_at", predicted, "total_engagement")
+
+
 # --- Content topics ---------------------------------------------------------------------------
 
 

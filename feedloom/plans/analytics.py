@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import analytics, cleaning, models, monitoring, profiles
+from feedloom.operators import analytics, audience, cleaning, models, monitoring, payload_fields, profiles, sharing
 from feedloom.session import checkpoint_root, configure, work_dir
 from feedloom.sources import tables
 
@@ -81,3 +81,36 @@ def volume_forecast_hourly(spark: SparkSession, data_dir: str, cutoff: str = "20
 
 def content_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return models.content_topic_clusters(_posts(spark, data_dir), k)
+
+
+def post_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.post_spread(_posts(spark, data_dir))
+
+
+def author_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.author_cohorts(_posts(spark, data_dir))
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.hashtag_pairs(_posts(spark, data_dir))
+
+
+def metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return audience.metric_revisions(tables.silver_tweets(spark, data_dir))
+
+
+def engagement_prediction(spark: SparkSession, data_dir: str, train_before: str = "2026-12-15") -> DataFrame:
+    return models.predict_engagement(_posts(spark, data_dir), train_before)
+
+
+def bronze_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return payload_fields.payload_fields(tables.bronze_objects(spark, data_dir))
+
+
+def masked_silver_export(spark: SparkSession, data_dir: str, secret: str, path: str | None = None) -> DataFrame:
+    """Write Silver for sharing, with authors masked by ``secret``, and read it back."""
+    path = path or f"{work_dir(spark, 'masked')}/posts"
+    sharing.masked_posts(_posts(spark, data_dir), sharing.Secret(secret)).write.parquet(path)
+    return spark.read.parquet(path)
