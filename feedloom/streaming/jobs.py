@@ -188,12 +188,30 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str, root: str | None =
     return read_bronze_landing(spark, paths)
 
 
-def topic_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Copy the topic, read as a stream from its first record, in the columns in which a broker delivers it."""
+def in_parts(records: DataFrame, root: str, max_records: int) -> DataFrame:
+    """A stored topic as a stream whose micro-batches have at most ``max_records`` records.
+
+    What the topic's files hold by now is cut into files of that size below ``root``,
+    which are then read one at a time; a later call with the same root adds what is new.
+    """
+    parts, spark = f"{root}/parts", records.sparkSession
+    cut = records.writeStream.format("parquet").option("maxRecordsPerFile", max_records).option("path", parts)
+    run_stream(cut.option("checkpointLocation", f"{root}/_parts_checkpoint"))
+    return spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(parts)
+
+
+def topic_source(spark: SparkSession, data_dir: str, root: str | None = None, max_records: int | None = None) -> DataFrame:
+    """Copy the topic, read as a stream from its first record, in the columns in which a broker delivers it.
+
+    At most ``max_records`` records are taken at a time, if given.
+    """
     configure(spark)
     root = root or work_dir(spark, "topic-copy")
     broker = {"msg_key": "key", "msg_value": "value", "kafka_partition": "partition", "msg_offset": "offset", "arrived_at": "timestamp"}
-    records = topic_records(spark, data_dir).withColumnsRenamed(broker)
+    records = topic_records(spark, data_dir)
+    if max_records:
+        records = in_parts(records, root, max_records)
+    records = records.withColumnsRenamed(broker)
     records = records.select("key", "value", "topic", "partition", "offset", "timestamp")
     copy = records.writeStream.format("parquet").option("path", f"{root}/records").option("checkpointLocation", f"{root}/_checkpoint")
     run_stream(copy)

@@ -182,3 +182,16 @@ def test_topic_folder_lands_like_one_file(spark, small_dir, tmp_path):
     one = jobs.stream_ingest_bronze(spark, small_dir).select(*key, "date", "payload")
     many = jobs.stream_ingest_bronze(spark, str(tmp_path)).select(*key, "date", "payload")
     assert one.count() > 0 and sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_the_caller_limits_the_records_of_a_batch(spark, small_dir, tmp_path):
+    messages = tables.tweet_messages(spark, small_dir)
+    copy = jobs.topic_source(spark, small_dir, f"{tmp_path}/copy", max_records=50)
+    names = {"kafka_partition": "partition", "msg_offset": "offset"}
+    assert _rows(copy, names.values()) == _rows(messages, names)
+    sizes = []
+    stream = jobs.in_parts(jobs.topic_records(spark, small_dir), f"{tmp_path}/again", 50)
+    jobs.run_stream(
+        stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{tmp_path}/counts")
+    )
+    assert max(sizes) <= 50 and sum(sizes) == messages.count()
