@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and their neighbours one bit away."""
+"""Near-duplicate documents by SimHash fingerprints, found through a table for each segment of them."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ BITS = 64
 SEED = 42
 #: Shingles whose bits are added up at a time, which bounds the memory of a long text.
 BLOCK = 1 << 16
+#: Fingerprints with one segment value that are compared pair by pair.
+CROWD = 16
 
 
 def fingerprint(text: bytes | None, words: int = 3) -> int:
@@ -51,32 +53,50 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     return rows.mapInArrow(hashed, f"key {kind}, simhash long").withColumnRenamed("key", key)
 
 
-def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 4) -> DataFrame:
-    """Links (``a``, ``b``) that join all fingerprints in column ``simhash`` at most ``max_distance`` (0 or 2) bits apart.
+def crowded_links(prints: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join all fingerprints in column ``simhash`` at most two bits apart, however many are alike.
 
-    Each fingerprint is cut into segments, and every segment is replaced by the
-    members of its Hamming ball of radius one; these are its table keys. Together
-    they are the fingerprint and its 64 neighbours, whatever ``segments`` is. Two
-    fingerprints two bits apart share such a key: each reaches it by changing one
-    of the two bits. All that share a key are at most two bits apart, so linking
-    them to the smallest one, after checking the complete distance, joins the same
-    sets as all pairs would. A key has at most 65 entries, so dense groups cost no
-    more than sparse ones.
+    Two fingerprints two bits apart have a neighbour in common, one bit from each. All
+    that share a neighbour are at most two bits apart, and there are at most 65 of them,
+    so linking them to the smallest one joins the same sets as all pairs would.
     """
-    if max_distance not in (0, 2):
-        raise ValueError("max_distance must be 0 or 2")
-    width = BITS // segments
-    ball = [0]
-    if max_distance:
-        ball += [1 << (s * width + i) for s in range(segments) for i in range(width)]
-    flips = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m) for m in ball])
-    entries = prints.select("simhash").distinct().select("simhash", F.explode(flips).alias("flip"))
+    flips = F.array(F.lit(0), *[F.lit(1 << i if i < BITS - 1 else -(1 << i)) for i in range(BITS)])
+    entries = prints.select("simhash", F.explode(flips).alias("flip"))
     table = entries.select("simhash", F.col("simhash").bitwiseXOR(F.col("flip")).alias("entry"))
     nearest = table.withColumn("other", F.min("simhash").over(Window.partitionBy("entry")))
-    apart = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other")))
-    return nearest.where((F.col("other") < F.col("simhash")) & (apart <= max_distance)).select(
-        F.col("simhash").alias("a"), F.col("other").alias("b")
-    ).distinct()
+    return nearest.where(F.col("other") < F.col("simhash")).select(F.col("simhash").alias("a"), F.col("other").alias("b")).distinct()
+
+
+def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 2) -> DataFrame:
+    """Links (``a``, ``b``) that join all fingerprints in column ``simhash`` at most ``max_distance`` (0 or 2) bits apart.
+
+    There is one table for each segment of the fingerprints, keyed by the segment's
+    value. Of two fingerprints so near, some segment differs by at most the distance
+    divided by the number of segments. So each fingerprint looks up the members of that
+    small Hamming ball around each of its segments, and the complete distance to what
+    it finds is checked. Values that more than ``CROWD`` fingerprints share, as in large
+    groups of near copies, are left to :func:`crowded_links` together with all that look
+    them up.
+    """
+    if max_distance not in (0, 2) or not 2 <= segments <= 8:
+        raise ValueError("max_distance must be 0 or 2, and segments 2 to 8")
+    own = prints.select("simhash").distinct()
+    if not max_distance:
+        return own.select(F.col("simhash").alias("a"), F.col("simhash").alias("b")).limit(0)
+    width = -(-BITS // segments)
+    ball = [0, *(1 << i for i in range(width))] if max_distance >= segments else [0]
+    value = [F.shiftrightunsigned("simhash", s * width).bitwiseAND((1 << width) - 1) for s in range(segments)]
+    held = F.posexplode(F.array(*value)).alias("segment", "value")
+    table = own.select("simhash", held)
+    crowds = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("segment", "value")
+    asked = table.select("simhash", "segment", "value", F.explode(F.array(*map(F.lit, ball))).alias("flip"))
+    asked = asked.select(F.col("simhash").alias("a"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    key = ["segment", "value"]
+    found = asked.join(table.join(crowds, key, "left_anti"), key).where("simhash < a")
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("simhash")))
+    links = found.where(apart <= max_distance).select("a", F.col("simhash").alias("b"))
+    crowded = asked.join(crowds, key, "left_semi").select(F.col("a").alias("simhash")).distinct()
+    return links.unionByName(crowded_links(crowded)).distinct()
 
 
 def near_duplicates(

@@ -208,6 +208,31 @@ def test_simhash_groups_equal_brute_force(spark):
     assert [rows[i].component for i in range(len(texts))] == root
 
 
+@pytest.mark.parametrize("segments", [2, 3, 4])
+def test_links_join_all_near_fingerprints(spark, segments):
+    r = random.Random(segments)
+    prints = {r.getrandbits(64) for _ in range(200)}
+    center = r.getrandbits(64)
+    prints |= {center ^ 1 << r.randrange(64) ^ 1 << r.randrange(64) ^ 1 << r.randrange(64) for _ in range(400)}  # a crowd
+    prints |= {p ^ 1 << r.randrange(64) ^ 1 << r.randrange(64) for p in list(prints)[:150]}
+    signed = [p - (p >> 63 << 64) for p in prints]
+    df = spark.createDataFrame([(p,) for p in signed * 2], "simhash long")
+    links = [tuple(x) for x in simhash.near_links(df, 2, segments).collect()]
+    assert all(((a ^ b) % 2**64).bit_count() <= 2 for a, b in links)
+
+    def groups(pairs):
+        root = {p: p for p in signed}
+        while True:
+            before = dict(root)
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+            if root == before:
+                return root
+
+    near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) % 2**64).bit_count() <= 2]
+    assert groups(links) == groups(near)
+
+
 def test_contamination_equals_brute_force(spark, monkeypatch):
     texts = made_up_texts()
     items = [("b", texts[0][20:200]), ("a", texts[1][5:150]), ("short", "one TWO"), ("c", None), ("d", "--"), ("a", texts[2])]
