@@ -21,20 +21,24 @@ SENT_TO_ALL = 4_000_000
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject; a null text is judged like an empty one."""
     rows = stored(quality.document_features(docs.select("doc_id", "text")), "text-features")
     model = quality.learned(rows, read_table(spark, data_dir, "labels"))
     return docs.where(quality.good_text(model, F.col("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with nearly equal fingerprints."""
+    """The document with the smallest id of each group with nearly equal fingerprints; null ids come last."""
     # ids may be null or repeat, so the rows are numbered
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
-    groups = simhash.near_duplicates(rows, key="_row", words=3, max_distance=2)
-    others = stored(groups.where("component <> _row").select("_row"), "near-duplicates")
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("place")
+    groups = simhash.near_duplicates(rows.select(place, "text"), key="place", words=3, max_distance=2)
+    others = stored(groups.where("component.row <> place.row").select(F.col("place.row").alias(row)), "near-duplicates")
     others = F.broadcast(others) if others.count() <= SENT_TO_ALL else others
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    return rows.join(others, row, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences; a null text is packed like an empty one."""
     pieces = packing.token_pieces(docs, tokenizer_definition(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.packed(pieces, SEQUENCE_TOKENS)
 
