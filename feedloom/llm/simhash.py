@@ -76,7 +76,7 @@ def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 2) -> D
     small Hamming ball around each of its segments, and the complete distance to what
     it finds is checked. Values that more than ``CROWD`` fingerprints share, as in large
     groups of near copies, are left to :func:`crowded_links` together with all that look
-    them up.
+    them up, so that no key of a table is asked for by more than a few hundred.
     """
     if max_distance not in (0, 2) or not 2 <= segments <= 8:
         raise ValueError("max_distance must be 0 or 2, and segments 2 to 8")
@@ -85,18 +85,17 @@ def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 2) -> D
         return own.select(F.col("simhash").alias("a"), F.col("simhash").alias("b")).limit(0)
     width = -(-BITS // segments)
     ball = [0, *(1 << i for i in range(width))] if max_distance >= segments else [0]
-    value = [F.shiftrightunsigned("simhash", s * width).bitwiseAND((1 << width) - 1) for s in range(segments)]
-    held = F.posexplode(F.array(*value)).alias("segment", "value")
-    table = own.select("simhash", held)
-    crowds = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("segment", "value")
-    asked = table.select("simhash", "segment", "value", F.explode(F.array(*map(F.lit, ball))).alias("flip"))
-    asked = asked.select(F.col("simhash").alias("a"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-    key = ["segment", "value"]
-    found = asked.join(table.join(crowds, key, "left_anti"), key).where("simhash < a")
-    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("simhash")))
-    links = found.where(apart <= max_distance).select("a", F.col("simhash").alias("b"))
-    crowded = asked.join(crowds, key, "left_semi").select(F.col("a").alias("simhash")).distinct()
-    return links.unionByName(crowded_links(crowded)).distinct()
+    keys = [F.shiftrightunsigned("simhash", s * width).bitwiseAND((1 << width) - 1) + (s << width) for s in range(segments)]
+    held = own.select("simhash", F.explode(F.array(*keys)).alias("key"))
+    crowds = stored(held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("key"), "simhash-crowds")
+    asked = held.join(crowds, "key", "left_anti").select("simhash", "key", F.explode(F.array(*map(F.lit, ball))).alias("flip"))
+    asked = asked.select("simhash", F.col("key").bitwiseXOR(F.col("flip")).alias("key"), (F.col("flip") == 0).alias("own"))
+    there = F.collect_list(F.when(F.col("own"), F.col("simhash"))).over(Window.partitionBy("key"))
+    near = F.filter(there, lambda x: (x < F.col("simhash")) & (F.bit_count(x.bitwiseXOR(F.col("simhash"))) <= max_distance))
+    # a link is found from the larger fingerprint, which looks up the smaller one
+    links = asked.select(F.col("simhash").alias("a"), F.explode(near).alias("b"))
+    crowded = held.join(crowds, "key", "left_semi").select("simhash").unionByName(asked.join(crowds, "key", "left_semi").select("simhash"))
+    return links.unionByName(crowded_links(crowded.distinct())).distinct()
 
 
 def near_duplicates(
