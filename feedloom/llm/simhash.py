@@ -91,9 +91,9 @@ def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 2) -> D
     asked = held.join(crowds, "key", "left_anti").select("simhash", "key", F.explode(F.array(*map(F.lit, ball))).alias("flip"))
     asked = asked.select("simhash", F.col("key").bitwiseXOR(F.col("flip")).alias("key"), (F.col("flip") == 0).alias("own"))
     there = F.collect_list(F.when(F.col("own"), F.col("simhash"))).over(Window.partitionBy("key"))
-    near = F.filter(there, lambda x: (x < F.col("simhash")) & (F.bit_count(x.bitwiseXOR(F.col("simhash"))) <= max_distance))
+    near = F.filter("there", lambda x: (x < F.col("simhash")) & (F.bit_count(x.bitwiseXOR(F.col("simhash"))) <= max_distance))
     # a link is found from the larger fingerprint, which looks up the smaller one
-    links = asked.select(F.col("simhash").alias("a"), F.explode(near).alias("b"))
+    links = asked.withColumn("there", there).select(F.col("simhash").alias("a"), F.explode(near).alias("b"))
     crowded = held.join(crowds, "key", "left_semi").select("simhash").unionByName(asked.join(crowds, "key", "left_semi").select("simhash"))
     return links.unionByName(crowded_links(crowded.distinct())).distinct()
 
