@@ -59,11 +59,12 @@ def refresh_gold(
     def write(name: str) -> GoldWrite:
         build, bucket = gold.GOLD_TABLES[name]
         obs = Observation(name)
-        table = build(cached)
+        table = build(cached).persist(StorageLevel.MEMORY_AND_DISK)
+        gold_versions.check_keys(table, name, gold.GOLD_KEYS[name])
         path = f"{gold_versions.version_folder(gold_root, version)}/{name}"
         stores.overwrite_gold(table.observe(obs, F.count(F.lit(1)).alias("rows")), path, bucket, fmt)
         written = GoldWrite(path, table.schema, int(obs.get.get("rows", 0)))
-        gold_versions.check_keys(written.read(spark, fmt), name, gold.GOLD_KEYS[name])
+        table.unpersist()
         if on_table is not None:
             on_table(name)
         return written
