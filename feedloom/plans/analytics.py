@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import analytics, audience, cleaning, models, monitoring, payload_fields, profiles, sharing
+from feedloom.operators import analytics, audience, cleaning, models, monitoring, payload_fields, profiles
 from feedloom.session import checkpoint_root, configure, work_dir
 from feedloom.sources import tables
 
@@ -107,10 +107,3 @@ def engagement_prediction(spark: SparkSession, data_dir: str, train_before: str
 def bronze_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return payload_fields.payload_fields(tables.bronze_objects(spark, data_dir))
-
-
-def masked_silver_export(spark: SparkSession, data_dir: str, secret: str, path: str | None = None) -> DataFrame:
-    """Write Silver for sharing, with authors masked by ``secret``, and read it back."""
-    path = path or f"{work_dir(spark, 'masked')}/posts"
-    sharing.masked_posts(_posts(spark, data_dir), sharing.Secret(secret)).write.parquet(path)
-    return spark.read.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.clock import AsOf, as_of_column
 from feedloom.functions.json_fields import json_string
-from feedloom.operators import cleaning, gold, ingest
+from feedloom.operators import cleaning, gold, ingest, sharing
 from feedloom.schemas import SILVER_STORED_COLUMNS, SILVER_STORED_SCHEMA
 from feedloom.session import configure, work_dir
 from feedloom.sources import bronze as bronze_src
@@ -383,6 +383,15 @@ def publish_keyed_json(spark: SparkSession, data_dir: str, sink_path: str | None
     return spark.read.parquet(path)
 
 
+def masked_silver_export(spark: SparkSession, data_dir: str, secret: str, path: str | None = None) -> DataFrame:
+    """Write Silver for sharing, with authors masked by ``secret``, and read it back."""
+    configure(spark)
+    path = path or f"{work_dir(spark, 'masked')}/posts"
+    posts = cleaning.silver_posts(tables.silver_tweets(spark, data_dir))
+    sharing.masked_posts(posts, sharing.Secret(secret)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def client_app_column(objects: DataFrame) -> DataFrame:
     """Bronze objects with the payload's ``client_app`` when it is a JSON string."""
     return objects.withColumn("client_app", json_string(cleaning.parse_payload(F.col("body"))["client_app"]))
