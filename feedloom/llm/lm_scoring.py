@@ -17,12 +17,18 @@ from feedloom.llm.frames import stored
 
 #: Bytes of text whose distinct words and pairs are counted together.
 BLOCK = 24 << 20
-#: Words for each part of the n-gram counts, and the least number of parts.
-PART_WORDS, LEAST_PARTS = 1 << 21, 64
+#: The counts of a block are dealt into at most two to the power of this many ranges at a time, and at least into 64.
+MOST_BITS, LEAST_BITS = 8, 6
 SEED = 42
 #: Multiplies the hash of a pair's first word, so that "a b" and "b a" differ.
 FIRST = np.uint64(0x9E3779B97F4A7C15)
 
+KINDS, SIDES = ("words", "pairs"), ("target", "all")
+SUMS = [f"{kind}_{side}" for kind in KINDS for side in SIDES]
+COUNTS = [name for kind in KINDS for name in (kind, *[f"{kind}_{side}" for side in SIDES])]
+DEALT = "block string, asked boolean, node string, part long, " + ", ".join(f"{name} binary" for name in COUNTS)
+REPLIES = "block string, part long, " + ", ".join(f"{name} binary" for name in SUMS) + ", totals array<long>"
+
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed, with the numbers' lowest bytes first, then their second ones, and so on."""
@@ -35,6 +41,10 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def _joined(pieces: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpacked(x, np.int64) for x in pieces.to_pylist()])
+
+
 def _sequence(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of words of each text, all words as numbers with a 0 before each text, and each number's hash."""
     ids: defaultdict[bytes, int] = defaultdict(None, {b"": 0})
@@ -60,10 +70,10 @@ def _blocks(rows: DataFrame, target: bool) -> DataFrame:
         def block() -> pa.RecordBatch:
             sizes, words, hashes = _sequence(texts)
             own = pa.concat_arrays(keys)
-            values = [[uuid.uuid4().hex], [target], [len(words)], [_packed(sizes)], [_packed(words)], [_packed(hashes)]]
+            values = [[uuid.uuid4().hex], [target], [_packed(sizes)], [_packed(words)], [_packed(hashes)]]
             return pa.RecordBatch.from_arrays(
                 [*map(pa.array, values), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)],
-                names=["block", "target", "n_words", "sizes", "words", "hashes", "keys"],
+                names=["block", "target", "sizes", "words", "hashes", "keys"],
             )
 
         keys, texts, size = [], [], 0
@@ -82,70 +92,119 @@ def _blocks(rows: DataFrame, target: bool) -> DataFrame:
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(
-        encoded, f"block string, target boolean, n_words long, sizes binary, words binary, hashes binary, keys array<{kind}>"
+        encoded, f"block string, target boolean, sizes binary, words binary, hashes binary, keys array<{kind}>"
     )
 
 
-def _block_counts(blocks: DataFrame, parts: int) -> DataFrame:
-    """How often each word and pair occurs in each block, dealt into ``parts`` ranges of their hashes.
+def _dealt(
+    block: str, asked: bool, part: int, group: int, level: int, bits: int, found: list[tuple[np.ndarray | None, ...]]
+) -> pa.RecordBatch:
+    """Sorted hashes with their counts, one row for each of the ``2 ** bits`` ranges that make up range ``part``.
+
+    ``found`` holds, for words and then for pairs, the hashes and their counts in the target
+    texts and in the documents; None stands for zeros. A range goes to the node of its group.
+    """
+    parts = (part << bits) + np.arange(1 << bits)
+    ends = parts[1:].astype(np.uint64) << np.uint64(64 - level * bits)
+    columns = []
+    for hashes, *counts in found:
+        cuts = np.searchsorted(hashes, ends)
+        columns.append([_packed(np.diff(x, prepend=x.dtype.type(0))) for x in np.split(hashes, cuts)])
+        columns += [[None] * len(parts) if n is None else [_packed(x) for x in np.split(n, cuts)] for n in counts]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([block] * len(parts)),
+            pa.array([asked] * len(parts)),
+            pa.array([f"{group}-{x}" for x in parts]),
+            pa.array(parts, pa.int64()),
+            *[pa.array(x, pa.binary()) for x in columns],
+        ],
+        names=["block", "asked", "node", "part", *COUNTS],
+    )
+
+
+def _block_counts(blocks: DataFrame, bits: int, groups: int) -> DataFrame:
+    """How often each word and pair occurs in each block, dealt out by ranges of their hashes.
 
     A word or pair is sent once for each block that has it, however common it is.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
         for b in batches:
             for r in b.to_pylist():
                 words, hashes = _unpacked(r["words"], np.int32), _unpacked(r["hashes"], np.uint64)
                 order = np.argsort(hashes)
-                columns = []
-                for found, n in (
+                found = []
+                for keys, n in (
                     (hashes[order], np.bincount(words, minlength=len(hashes))[order]),
-                    np.unique(_pairs(words, hashes), return_counts=True, return_inverse=True)[::2],
+                    np.unique(_pairs(words, hashes), return_counts=True),
                 ):
-                    cuts = np.searchsorted(found, ends)
-                    columns += [pa.array([_packed(np.diff(x, prepend=x.dtype.type(0))) for x in np.split(found, cuts)], pa.binary())]
-                    columns += [pa.array([_packed(x.astype(np.int64)) for x in np.split(n, cuts)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["block"]] * parts), pa.array([r["target"]] * parts), pa.array(range(parts), pa.int32()), *columns],
-                    names=["block", "target", "part", "words", "n_words", "pairs", "n_pairs"],
-                )
-
-    return blocks.select("block", "target", "words", "hashes").mapInArrow(
-        counted, "block string, target boolean, part int, words binary, n_words binary, pairs binary, n_pairs binary"
+                    n = n.astype(np.int64)
+                    found.append((keys, n, None) if r["target"] else (keys, None, n))
+                yield _dealt(r["block"], not r["target"], 0, int(r["block"][:12], 16) % groups, 1, bits, found)
+
+    return blocks.select("block", "target", "words", "hashes").mapInArrow(counted, DEALT)
+
+
+def _gathered(rows: pa.Table) -> Iterator[tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]]:
+    """For words, then pairs: the distinct hashes of all rows, where each row's lie among them, and the summed counts."""
+    for kind in KINDS:
+        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows[kind].to_pylist()]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = []
+        for side in SIDES:
+            given = rows[f"{kind}_{side}"].to_pylist()
+            n = [np.zeros(len(k), np.int64) if x is None else _unpacked(x, np.int64) for x, k in zip(given, keys, strict=True)]
+            sums.append(np.bincount(at, np.concatenate(n), len(distinct)).astype(np.int64))
+        yield distinct, np.split(at, np.cumsum([len(x) for x in keys])[:-1]), sums
+
+
+def _replies(rows: pa.Table, places: list[list[np.ndarray]], sums: list[list[np.ndarray]], totals: list[int]) -> pa.Table:
+    """The counts in all texts of what each asking row holds."""
+    asked = rows["asked"].to_pylist()
+    columns = [
+        pa.array([_packed(n[x]) for x, a in zip(at, asked, strict=True) if a], pa.binary())
+        for at, both in zip(places, sums, strict=True)
+        for n in both
+    ]
+    kept = rows.filter(rows["asked"])
+    return pa.table(
+        [kept["block"], kept["part"], *columns, pa.array([totals] * len(kept), pa.list_(pa.int64()))],
+        names=["block", "part", *SUMS, "totals"],
     )
 
 
-def _corpus_counts(counts: DataFrame) -> DataFrame:
+def _corpus_counts(counts: DataFrame, bits: int, levels: int, level: int = 1) -> DataFrame:
     """For each block of documents, how often its words and pairs occur in all target texts and in all documents.
 
-    ``totals`` holds, for the part: words in the target texts and in the
-    documents, then distinct words in each.
+    A node adds up one range of hashes over a group of blocks. Before the last level it
+    hands its sums on in smaller ranges to nodes of larger groups, and passes their replies
+    back, so each level has as many rows for a block however large the corpus is.
+    ``totals`` holds, for the range: words in the target texts and in the documents, then
+    distinct words in each.
     """
 
     def summed(rows: pa.Table) -> pa.Table:
-        target = np.array(rows["target"].to_pylist(), bool)
-        columns, totals = [], []
-        for kind in ("words", "pairs"):
-            keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows[kind].to_pylist()]
-            n = [_unpacked(x, np.int64) for x in rows[f"n_{kind}"].to_pylist()]
-            cuts = np.cumsum([len(x) for x in keys])[:-1]
-            wanted = np.repeat(target, [len(x) for x in keys])
-            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-            for side in (wanted, ~wanted):
-                sums = np.bincount(at, np.concatenate(n) * side, len(distinct)).astype(np.int64)
-                columns.append(pa.array([_packed(x) for x, t in zip(np.split(sums[at], cuts), target, strict=True) if not t], pa.binary()))
-                if kind == "words":
-                    totals.append((int(sums.sum()), int(np.count_nonzero(sums))))
-        asked = rows.filter(pa.array(~target))
-        return pa.table(
-            [asked["block"], asked["part"], *columns, pa.array([[x for y in zip(*totals, strict=True) for x in y]] * len(asked), pa.list_(pa.int64()))],
-            names=["block", "part", "words_target", "words_all", "pairs_target", "pairs_all", "totals"],
-        )
+        _, places, sums = zip(*_gathered(rows), strict=True)
+        return _replies(rows, places, sums, [int(n.sum()) for n in sums[0]] + [int(np.count_nonzero(n)) for n in sums[0]])
 
-    return counts.groupBy("part").applyInArrow(
-        summed, "block string, part int, words_target binary, words_all binary, pairs_target binary, pairs_all binary, totals array<long>"
-    )
+    def merged(rows: pa.Table) -> pa.Table:
+        node = rows["node"][0].as_py()
+        group, part = map(int, node.split("-"))
+        found = [(distinct, *sums) for distinct, _, sums in _gathered(rows)]
+        group %= 1 << bits * (levels - level - 1)
+        return pa.Table.from_batches([_dealt(node, True, part, group, level + 1, bits, found)])
+
+    def returned(rows: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("part")
+        sums = [[_joined(found[f"{kind}_{side}"]) for side in SIDES] for kind in KINDS]
+        return _replies(rows, [at for _, at, _ in _gathered(rows)], sums, np.sum(found["totals"].to_pylist(), 0).tolist())
+
+    if level == levels:
+        return counts.groupBy("node").applyInArrow(summed, REPLIES)
+    counts = stored(counts, "word-counts")
+    found = _corpus_counts(counts.groupBy("node").applyInArrow(merged, DEALT), bits, levels, level + 1)
+    return counts.groupBy("node").cogroup(found.groupBy("block")).applyInArrow(returned, REPLIES)
 
 
 def cross_entropy_difference(
@@ -168,8 +227,10 @@ def cross_entropy_difference(
     every = _blocks(docs.select(F.col(key).alias("key"), body), False)
     wanted = _blocks(target.select(F.lit(None).cast(kind).alias("key"), body), True)
     blocks = stored(every.unionByName(wanted), "numbered-words")
-    parts = max(LEAST_PARTS, (blocks.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS)
-    counts = _corpus_counts(_block_counts(blocks, parts))
+    needed = max(1, (blocks.count() - 1).bit_length())
+    levels = -(-needed // MOST_BITS)
+    bits = max(needed, LEAST_BITS) if levels == 1 else -(-needed // levels)
+    counts = _corpus_counts(_block_counts(blocks, bits, 1 << bits * (levels - 1)), bits, levels)
 
     def scored(block: pa.Table, found: pa.Table) -> pa.Table:
         r, found = block.drop(["keys"]).to_pylist()[0], found.sort_by("part")
@@ -180,13 +241,13 @@ def cross_entropy_difference(
         totals = np.sum(found["totals"].to_pylist(), 0)
         single = np.zeros((2, len(hashes)))
         for i, side in enumerate(("target", "all")):
-            single[i, order] = np.concatenate([_unpacked(x, np.int64) for x in found[f"words_{side}"].to_pylist()])
+            single[i, order] = _joined(found[f"words_{side}"])
         common = single.sum(0) / max(1, totals[:2].sum())
         losses = []
         for i, side in enumerate(("target", "all")):
             n, distinct = totals[i], max(1, totals[i + 2])
             alone = strength * (single[i] + distinct * common) / (n + distinct)
-            both = np.concatenate([_unpacked(x, np.int64) for x in found[f"pairs_{side}"].to_pylist()])
+            both = _joined(found[f"pairs_{side}"])
             loss = np.log((single[i] + strength)[before] / (both[pair] + alone[now]))
             losses.append(np.bincount(doc, loss, len(sizes)) / np.maximum(1, sizes))
         return pa.table(

@@ -151,8 +151,10 @@ def brute_losses(texts, model, every, strength=50):
     return [sum(map(loss, w, w[1:])) / max(1, len(w) - 1) for w in split]
 
 
-def test_lm_scores_use_every_word(spark, monkeypatch):
+@pytest.mark.parametrize("most_bits", [8, 2])
+def test_lm_scores_use_every_word(spark, monkeypatch, most_bits):
     monkeypatch.setattr(lm_scoring, "BLOCK", 5_000)  # words and pairs are counted over several blocks
+    monkeypatch.setattr(lm_scoring, "MOST_BITS", most_bits)  # and their counts added up in one or several levels
     r = random.Random(8)
     texts = made_up_texts() + [" ".join(f"w{r.randrange(6_000)}" for _ in range(300)) for _ in range(30)]
     target = texts[10:20] + [" ".join(f"w{r.randrange(3_000)}" for _ in range(300)) for _ in range(30)]
