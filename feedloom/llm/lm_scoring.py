@@ -18,7 +18,7 @@ from feedloom.llm.frames import stored
 #: Bytes of text whose distinct words and pairs are counted together.
 BLOCK = 24 << 20
 #: The counts of a block are dealt into at most two to the power of this many ranges at a time, and at least into 64.
-MOST_BITS, LEAST_BITS = 8, 6
+MOST_BITS, LEAST_BITS = 11, 6
 SEED = 42
 #: Multiplies the hash of a pair's first word, so that "a b" and "b a" differ.
 FIRST = np.uint64(0x9E3779B97F4A7C15)

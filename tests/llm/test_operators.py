@@ -151,7 +151,7 @@ def brute_losses(texts, model, every, strength=50):
     return [sum(map(loss, w, w[1:])) / max(1, len(w) - 1) for w in split]
 
 
-@pytest.mark.parametrize("most_bits", [8, 2])
+@pytest.mark.parametrize("most_bits", [11, 2])
 def test_lm_scores_use_every_word(spark, monkeypatch, most_bits):
     monkeypatch.setattr(lm_scoring, "BLOCK", 5_000)  # words and pairs are counted over several blocks
     monkeypatch.setattr(lm_scoring, "MOST_BITS", most_bits)  # and their counts added up in one or several levels
