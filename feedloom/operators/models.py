@@ -15,7 +15,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
-    CountVectorizer,
     IndexToString,
     Normalizer,
     RegexTokenizer,
@@ -24,7 +23,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.clock import as_of_column
@@ -221,8 +220,11 @@ def predict_engagement(posts: DataFrame, train_before: str) -> DataFrame:
 # --- Content topics ---------------------------------------------------------------------------
 
 
-def topic_pipeline(k: int = 8, vocab: int = 4096, seed: int = 7) -> Pipeline:
-    """Words of the text plus the post's tags (lower-cased, without '#'), TF-IDF, unit length, k-means."""
+def topic_pipeline(k: int = 8, columns: int = 4096, seed: int = 7) -> Pipeline:
+    """Words of the text plus the post's tags (lower-cased, without '#'), TF-IDF, unit length, k-means.
+
+    Every word counts: words are hashed into ``columns``, which bounds the cluster centres.
+    """
     return Pipeline(
         stages=[
             SQLTransformer(
@@ -233,7 +235,7 @@ def topic_pipeline(k: int = 8, vocab: int = 4096, seed: int = 7) -> Pipeline:
                 )
             ),
             RegexTokenizer(inputCol="topic_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
-            CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab, minDF=1),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=columns),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, maxIter=30),
@@ -242,15 +244,17 @@ def topic_pipeline(k: int = 8, vocab: int = 4096, seed: int = 7) -> Pipeline:
 
 
 def content_topic_clusters(posts: DataFrame, k: int = 8, top_terms: int = 8) -> DataFrame:
-    """Assign each post to a content topic; each topic is described by its heaviest terms."""
+    """Assign each post to a content topic; each topic is described by its heaviest terms.
+
+    A term weighs as much as the topic's posts with it, times its inverse document frequency.
+    """
     model = topic_pipeline(k).fit(posts)
-    vocab = model.stages[2].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    terms = []
-    for topic_id, center in enumerate(centers):
-        best = sorted(range(len(center)), key=lambda i: -center[i])[:top_terms]
-        terms.append((topic_id, [vocab[i] for i in best]))
-    spark = posts.sparkSession
-    labels = spark.createDataFrame(terms, "topic_id int, topic_terms array<string>")
-    assigned = model.transform(posts).select("tweet_id", F.col("prediction").cast("int").alias("topic_id"))
-    return assigned.join(F.broadcast(labels), "topic_id").select("tweet_id", "topic_id", "topic_terms")
+    assigned = model.transform(posts).select("tweet_id", F.col("prediction").cast("int").alias("topic_id"), "tokens")
+    held = assigned.select("topic_id", F.explode(F.array_distinct("tokens")).alias("term")).groupBy("topic_id", "term").count()
+    frequency = F.sum("count").over(Window.partitionBy("term"))
+    weight = F.col("count") * F.log((F.lit(model.stages[3].numDocs) + 1) / (frequency + 1))
+    place = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("weight"), "term"))
+    best = held.withColumn("weight", weight).withColumn("place", place).where(F.col("place") <= top_terms)
+    labels = best.groupBy("topic_id").agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms"))
+    described = assigned.join(F.broadcast(labels), "topic_id", "left")
+    return described.select("tweet_id", "topic_id", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))

@@ -284,6 +284,10 @@ def streaming_silver_dedup(spark: SparkSession, data_dir: str, root: str | None
 #: Posts whose clock can't be right.
 AHEAD = "created_at > ingested_at"
 
+#: What tells the rows of the real-time tables apart.
+TAG_KEY = ["hour", "hashtag"]
+WINDOW_KEY = ["window_start", "window_end", "language"]
+
 AHEAD_SCHEMA = "created_at timestamp, hashtags array<string>, language string"
 
 
@@ -322,7 +326,7 @@ def language_windows(posts: DataFrame, length: str = "10 minutes", slide: str =
     )
 
 
-def write_changes(path: str, on_batch=None):
+def write_changes(path: str, key: list[str], on_batch=None):
     """A foreachBatch function that stores each batch's updated rows under ``batch_id=N``.
 
     Rewriting a replayed batch replaces its own folder, so the change log is
@@ -334,6 +338,7 @@ def write_changes(path: str, on_batch=None):
         store_batch(updates, path, batch_id)
         if on_batch is not None:
             on_batch(updates.sparkSession.read.schema(updates.schema).parquet(f"{path}/batch_id={batch_id}"), batch_id)
+        sum_up_changes(updates.sparkSession, path, key, batch_id)
 
     return handle
 
@@ -351,18 +356,55 @@ def latest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
     return cleaning.keep_first(changes, key, [F.col("batch_id").desc()]).drop("batch_id")
 
 
-def start_aggregate_stream(aggregated: DataFrame, path: str, checkpoint: str, on_batch=None, available_now=True):
-    start_change_log(aggregated.sparkSession, path, aggregated.schema)
+#: A change log is summed up after so many batches.
+SUM_UP_EVERY = 64
+
+
+def start_summed_log(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty change log that :func:`sum_up_changes` keeps short."""
+    start_change_log(spark, path, schema)
+    start_change_log(spark, f"{path}_summed_up", "up_to long")
+
+
+def summed_up_to(spark: SparkSession, path: str) -> int:
+    """The last batch whose rows the current sum of a change log holds, -1 if there is no sum."""
+    last = spark.read.parquet(f"{path}_summed_up").agg(F.max("up_to")).first()[0]
+    return -1 if last is None else last
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A change log from its current sum on, which counts as one batch; earlier batches are not read."""
+    last, changes = summed_up_to(spark, path), spark.read.parquet(path)
+    if last < 0:
+        return changes
+    whole = spark.read.parquet(f"{path}_sums").where(F.col("batch_id") == last)
+    return changes.where(F.col("batch_id") > last).unionByName(whole)
+
+
+def sum_up_changes(spark: SparkSession, path: str, key: list[str], batch_id: int) -> None:
+    """When it is time, store the current table of a change log as its new sum.
+
+    The sum is noted once it is complete, so a run that breaks off leaves the earlier
+    one in use. Files of summed-up batches stay until their owner removes them.
+    """
+    if batch_id - summed_up_to(spark, path) < SUM_UP_EVERY:
+        return
+    store_batch(latest_rows(read_log(spark, path), key), f"{path}_sums", batch_id)
+    store_batch(spark.createDataFrame([(batch_id,)], "up_to long"), f"{path}_summed_up", batch_id)
+
+
+def start_aggregate_stream(aggregated: DataFrame, path: str, key: list[str], checkpoint: str, on_batch=None, available_now=True):
+    start_summed_log(aggregated.sparkSession, path, aggregated.schema)
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_changes(path, on_batch))
+        .foreachBatch(write_changes(path, key, on_batch))
         .option("checkpointLocation", checkpoint)
     )
     return run_stream(writer, available_now)
 
 
 def read_changes(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    return latest_rows(spark.read.parquet(path), key)
+    return latest_rows(read_log(spark, path), key)
 
 
 def with_ahead(counts: DataFrame, ahead: DataFrame, key: list[str]) -> DataFrame:
@@ -372,31 +414,33 @@ def with_ahead(counts: DataFrame, ahead: DataFrame, key: list[str]) -> DataFrame
 
 def read_hashtag_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current hourly hashtag counts."""
-    key = ["hour", "hashtag"]
-    return with_ahead(read_changes(spark, paths.hashtag_counts, key), hashtag_counts(ahead_posts(spark, paths)), key)
+    counts = read_changes(spark, paths.hashtag_counts, TAG_KEY)
+    return with_ahead(counts, hashtag_counts(ahead_posts(spark, paths)), TAG_KEY)
 
 
 def read_language_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current sliding-window language counts."""
-    key = ["window_start", "window_end", "language"]
-    return with_ahead(read_changes(spark, paths.language_windows, key), language_windows(ahead_posts(spark, paths)), key)
+    counts = read_changes(spark, paths.language_windows, WINDOW_KEY)
+    return with_ahead(counts, language_windows(ahead_posts(spark, paths)), WINDOW_KEY)
 
 
 def run_post_pipeline(spark: SparkSession, data_dir: str, paths: StreamPaths) -> None:
     """Topic to streaming Silver, then Silver to the real-time Gold tables and alerts."""
     start_silver_stream(topic_records(spark, data_dir), paths)
     start_ahead_stream(spark, paths)
-    start_change_log(spark, paths.alerts, EVALUATION_SCHEMA)
+    start_summed_log(spark, paths.alerts, EVALUATION_SCHEMA)
     posts = silver_post_stream(spark, paths).withWatermark("created_at", WATERMARK)
     start_aggregate_stream(
         hashtag_counts(posts),
         paths.hashtag_counts,
+        TAG_KEY,
         paths.checkpoint("hashtag_counts"),
         on_batch=alert_updater(paths),
     )
     start_aggregate_stream(
         language_windows(posts),
         paths.language_windows,
+        WINDOW_KEY,
         paths.checkpoint("language_windows"),
     )
 
@@ -475,8 +519,9 @@ def alert_updater(paths: StreamPaths, min_count: int = 20, factor: float = 3.0):
             return
         day = LOOKBACK_HOURS * 3600
         near = F.col("hour").between(F.timestamp_seconds(F.lit(low - day)), F.timestamp_seconds(F.lit(high + day)))
-        counts = latest_rows(spark.read.parquet(paths.hashtag_counts).where(near), ["hour", "hashtag"])
+        counts = latest_rows(read_log(spark, paths.hashtag_counts).where(near), TAG_KEY)
         store_batch(touched_levels(counts, updates, min_count, factor), paths.alerts, batch_id)
+        sum_up_changes(spark, paths.alerts, TAG_KEY, batch_id)
 
     return on_batch
 
@@ -486,7 +531,7 @@ def read_alerts(spark: SparkSession, paths: StreamPaths, min_count: int = 20, fa
 
     Hours that posts dated after their arrival count in are evaluated here.
     """
-    levels = read_changes(spark, paths.alerts, ["hour", "hashtag"])
+    levels = read_changes(spark, paths.alerts, TAG_KEY)
     ahead = touched_levels(read_hashtag_counts(spark, paths), hashtag_counts(ahead_posts(spark, paths)), min_count, factor)
     same = (levels["hour"] == ahead["hour"]) & levels["hashtag"].eqNullSafe(ahead["hashtag"])
     levels = levels.join(ahead, same, "left_anti").unionByName(ahead)

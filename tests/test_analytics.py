@@ -236,7 +236,7 @@ def test_topic_clusters_cover_posts(spark, small_dir):
 
 
 def test_topics_use_words_of_a_single_post(spark):
-    words = ["apple", "pear", "plum", "river", "lake", "pond"]  # made-up posts of one word
-    posts = spark.createDataFrame([(str(i), w, []) for i, w in enumerate(words)], "tweet_id string, text string, hashtags array<string>")
+    words = ["apple", "pear", "plum", "river", "lake", "pond"]  # made-up posts of one word, and one without
+    posts = spark.createDataFrame([(str(i), w, []) for i, w in enumerate([*words, ""])], "tweet_id string, text string, hashtags array<string>")
     rows = models.content_topic_clusters(posts, k=2).collect()
-    assert len(rows) == len(words) and {t for r in rows for t in r.topic_terms} == {*words}
+    assert len(rows) == len(words) + 1 and {t for r in rows for t in r.topic_terms} == {*words}

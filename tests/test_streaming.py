@@ -153,8 +153,10 @@ def test_late_posts_change_alerts_over_several_runs(spark, tmp_path):
         assert _rows(got, cols) == _rows(_alerts_at_once(spark, paths), cols)
 
 
-def test_one_wrong_clock_silences_no_later_post(spark, tmp_path):
+@pytest.mark.parametrize("every", [64, 2])
+def test_one_wrong_clock_silences_no_later_post(spark, tmp_path, monkeypatch, every):
     """A post dated a year ahead arrives first; every table still counts all later ones, the wrong one included."""
+    monkeypatch.setattr(jobs, "SUM_UP_EVERY", every)
     parts = [
         [("2027-12-02T12:05:00", "#a"), ("2026-12-01T03:00:00", "#a")],
         [("2026-12-02T12:05:00", "#a")] * 3,
@@ -173,6 +175,10 @@ def test_one_wrong_clock_silences_no_later_post(spark, tmp_path):
     ]:
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert _rows(jobs.read_alerts(spark, paths), ["tweet_count"]) == [(23,), (25,)]
+    for path in (paths.hashtag_counts, paths.language_windows, paths.alerts):
+        last = jobs.summed_up_to(spark, path)
+        assert (last >= 0) == (every == 2)
+        assert jobs.read_log(spark, path).where(f"batch_id < {last}").count() == 0
 
 
 def test_topic_folder_lands_like_one_file(spark, small_dir, tmp_path):
