@@ -36,21 +36,20 @@ def test_silver_append_keeps_every_row(spark, small_dir):
     assert back.where(F.col("processing_date") == dt.date(2026, 12, 29)).count() >= batch.count()
 
 
-def test_schema_merge_adds_column(spark, small_dir):
-    path = _staged_silver(spark, small_dir)
-    objects = jobs.client_app_column(tables.bronze_objects(spark, small_dir))
+def test_schema_merge_adds_column(spark, data_dir):
+    path = _staged_silver(spark, data_dir)
+    objects = jobs.client_app_column(tables.bronze_objects(spark, data_dir))
     batch = cleaning.silver_table(objects, AS_OF, extra=("client_app",))
     stores.append_silver(batch.select(*SILVER_STORED_COLUMNS, "client_app"), path, merge_schema=True)
     back = stores.read_silver(spark, path, merge_schema=True)
     assert "client_app" in back.columns
     old = back.where(F.col("processed_at") != F.lit(AS_OF).cast("timestamp"))
     assert old.where(F.col("client_app").isNotNull()).count() == 0
-    want = {
-        json.loads(r.body).get("tweet_id") for r in tables.bronze_objects(spark, small_dir).collect()
-        if isinstance(json.loads(r.body).get("client_app"), str)
-    }
-    got = {r.tweet_id for r in back.where(F.col("client_app").isNotNull()).collect()}
-    assert got <= want
+    bodies = [json.loads(r.body) for r in tables.bronze_objects(spark, data_dir).collect()]
+    sent = {(b.get("tweet_id"), b["client_app"]) for b in bodies if isinstance(b.get("client_app"), str)}
+    appended = {r.tweet_id for r in batch.select("tweet_id").collect()}
+    got = {(r.tweet_id, r.client_app) for r in back.where(F.col("client_app").isNotNull()).collect()}
+    assert got == {(i, app) for i, app in sent if i in appended} and got
 
 
 def test_insert_by_name_fills_missing_with_null(spark, small_dir):
@@ -235,11 +234,24 @@ def test_packed_bronze_keeps_every_object_once(spark, small_dir, tmp_path):
     assert packed.count() == objects.count() and objects.select(*columns).exceptAll(packed).count() == 0
 
 
-def test_dashboard_values_equal_the_panels(spark, small_dir):
+PANELS = [
+    "volume_by_hour_of_day", "top_hashtags_today", "regional_activity_today", "sentiment_distribution_today",
+    "top_users_by_engagement", "engagement_by_influence", "tweet_type_distribution", "trending_hashtags_24h",
+    "language_performance_24h", "hourly_trending_hashtags",
+]
+
+
+def test_dashboard_values_equal_the_panels(spark, data_dir):
     from feedloom.plans import dashboards
 
-    as_of = "2026-12-29 12:30:00"
-    got = dashboards.dashboard_values(spark, small_dir, as_of).where("panel = 'tweet_type_distribution'")
-    want = queries.tweet_type_distribution(spark, small_dir, as_of)
-    assert got.select("metric").distinct().count() <= 2
-    assert {r.label_1 for r in got.collect()} == {r[0] for r in want.collect()}
+    got = {(r.panel, r.label_1, r.label_2, r.label_3, r.metric): r.value for r in dashboards.dashboard_values(spark, data_dir, AS_OF).collect()}
+    want = {}
+    for name in PANELS:
+        panel = getattr(queries, name)(spark, data_dir, as_of=AS_OF)
+        labels = [F.col(c).cast("string").alias(c) if c not in dashboards.MEASURES else F.col(c) for c in panel.columns]
+        for r in panel.select(*labels).collect():
+            own = [r[c] for c in panel.columns if c not in dashboards.MEASURES]
+            for metric in set(panel.columns) & set(dashboards.MEASURES):
+                want[(name, *own, *[None] * (3 - len(own)), metric)] = r[metric]
+    assert {k[0] for k in want} == set(PANELS)
+    assert got == pytest.approx(want)
