@@ -205,28 +205,32 @@ def user_interaction_rank(
     """PageRank over the interaction graph with weighted out-links and dangling mass spread evenly.
 
     Each iteration is one join of ranks to edges and one aggregation by target.
+    Authors are numbered first, so that iterations shuffle numbers instead of ids.
+    Their joins never broadcast: every iteration would collect a table anew.
     Iteration stops when the total absolute change is below ``tol``.
     """
-    edges = interaction_edges(posts)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    edges = interaction_edges(posts).checkpoint()
+    ends = edges.select(F.col("src").alias("user_id"), "w").union(edges.select("dst", F.lit(0.0)))
+    nodes = ends.groupBy("user_id").agg(F.sum("w").alias("out_w"))
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+        return nodes.select("user_id", F.lit(0.0).alias("rank"))
+    sources = nodes.select(F.col("user_id").alias("src"), F.col("node").alias("src_node"), "out_w")
+    targets = nodes.select(F.col("user_id").alias("dst"), F.col("node").alias("dst_node"))
+    links = edges.join(sources, "src").join(targets, "dst")
+    links = links.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    ranks = nodes.select("node", (F.col("out_w") > 0).alias("has_out"), F.lit(1.0 / n).alias("rank"))
     for i in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            links.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
         new = (
-            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+            ranks.join(contrib.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
             .select("node", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old"))
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
@@ -237,4 +241,4 @@ def user_interaction_rank(
             break
     else:
         raise RuntimeError(f"ranks still change by {delta:g} after {max_iter} rounds")
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    return nodes.join(ranks.hint("merge"), "node").select("user_id", "rank")

@@ -190,6 +190,16 @@ def test_pagerank_matches_power_iteration(spark, data_dir, local_posts):
         assert got[node] == pytest.approx(rank[idx[node]], rel=1e-6, abs=1e-9)
 
 
+def test_interaction_rank_rounds_broadcast_nothing(spark, capsys):
+    rows = [("a", "b", "c", None), ("b", "c", None, None), ("c", "a", None, "d")]  # made-up authors
+    posts = spark.createDataFrame(rows, "user_id string, original_user_id string, reply_to_user_id string, quoted_user_id string")
+    ranks = analytics.user_interaction_rank(posts, tol=10.0)  # stops after a round, before a checkpoint hides its joins
+    assert sum(r.rank for r in ranks.collect()) == pytest.approx(1.0, abs=1e-9)
+    ranks.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_sentiment_classifier_quality(spark, data_dir, posts):
     pred = plans.sentiment_classifier(spark, data_dir)
     lab = models.labelled_posts(posts)
